@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readership.operators import project_cast
 from readership.schemas import ACCOUNT_PLATFORM_FLAT
 from readership.sources import scan_csv_gzip, scan_jdbc, sink_csv, sink_jdbc_truncate
 
@@ -29,15 +30,9 @@ def account_extract(view: DataFrame, account_type: str = "Customer") -> DataFram
     every space.
     """
     kept = view.where(F.col("ACCOUNT_TYPE") == account_type)
-    by_upper = {c.upper(): c for c in kept.columns}
-    out = []
-    for field in ACCOUNT_PLATFORM_FLAT.fields:
-        source = by_upper[VIEW_RENAMES.get(field.name, field.name).upper()]
-        expr = F.col(source)
-        if field.name == "platform_name":
-            expr = F.translate(expr, " ", "")
-        out.append(expr.try_cast(field.dataType).alias(field.name))
-    return kept.select(*out)
+    platform = next(c for c in kept.columns if c.upper() == "PLATFORM_NAME")
+    kept = kept.withColumn(platform, F.translate(F.col(platform), " ", ""))
+    return project_cast(kept, ACCOUNT_PLATFORM_FLAT, VIEW_RENAMES)
 
 
 def account_extract_job(

@@ -28,10 +28,10 @@ from readership.functions import (
     array_to_strings,
     array_to_structs,
     case_recode,
-    holds_token,
     null_default,
     parse_int,
 )
+from readership.operators import filter_array_overlap, filter_token_list, filter_year, join_self_lookup
 
 # Open-access labels and their codes.
 OPEN_ACCESS_CODES = {"None": "0", "Full": "1", "Repository": "2"}
@@ -69,15 +69,11 @@ def curate_documents(raw: DataFrame) -> DataFrame:
     )
 
 
-def _year_is(pub_year: str, year: int):
-    return parse_int(pub_year, None) == year
-
-
 def documents_by_affiliation(
     curated: DataFrame, year: int = DEFAULT_YEAR, affiliations: Sequence[str] = DEFAULT_AFFILIATIONS
 ) -> DataFrame:
     """One year's documents, one row per matching affiliation element (repeats kept)."""
-    dated = curated.where(_year_is("pub_year", year))
+    dated = filter_year(curated, "pub_year", year)
     exploded = dated.select(
         "eid", "pub_year", "is_openaccess", "source_id", "publisher", "source_type",
         F.explode("affiliation_ids").alias("affiliation"),
@@ -90,11 +86,7 @@ def documents_matching_affiliations(
     curated: DataFrame, year: int = DEFAULT_YEAR, affiliations: Sequence[str] = DEFAULT_AFFILIATIONS
 ) -> DataFrame:
     """One year's documents sharing at least one affiliation id with the list, once each."""
-    wanted = F.array(*[F.lit(a) for a in affiliations])
-    return curated.where(
-        _year_is("pub_year", year)
-        & F.coalesce(F.arrays_overlap("affiliation_ids", wanted), F.lit(False))
-    )
+    return filter_array_overlap(filter_year(curated, "pub_year", year), "affiliation_ids", affiliations)
 
 
 def entitled_customers(accounts: DataFrame, super_accounts: DataFrame, product: str = DEFAULT_PRODUCT) -> DataFrame:
@@ -104,13 +96,11 @@ def entitled_customers(accounts: DataFrame, super_accounts: DataFrame, product:
     customer id and its ninth the product list; the super-account list's
     first column is the customer id and its fourth a ``{A,B}`` product list.
     """
-    acc_customer, acc_products = accounts.columns[3], accounts.columns[8]
-    sup_customer, sup_products = super_accounts.columns[0], super_accounts.columns[3]
-    from_accounts = accounts.where(holds_token(acc_products, product)).select(
-        F.col(acc_customer).alias("customer_id")
+    from_accounts = filter_token_list(accounts, 8, product).select(
+        F.col(accounts.columns[3]).alias("customer_id")
     )
-    from_supers = super_accounts.where(holds_token(sup_products, product, strip="{}")).select(
-        F.col(sup_customer).alias("customer_id")
+    from_supers = filter_token_list(super_accounts, 3, product, strip="{}").select(
+        F.col(super_accounts.columns[0]).alias("customer_id")
     )
     return from_accounts.unionAll(from_supers)
 
@@ -227,14 +217,15 @@ def source_year_report(report: DataFrame, raw: DataFrame, year: int = DEFAULT_YE
 
 def citation_links(raw: DataFrame) -> DataFrame:
     """Every reference in the corpus resolved to the cited document and its source."""
-    refs = raw.select(
-        F.col("Eid").alias("citing_eid"),
-        F.col("pub_year").alias("citing_pub_year"),
-        F.explode("citations").alias("cited_eid"),
-    ).where(F.col("cited_eid").isNotNull())
-    return refs.join(document_sources(raw), on="cited_eid", how="inner").select(
-        "citing_eid", "citing_pub_year", "cited_eid", "cited_source_id"
-    )
+    links = join_self_lookup(
+        raw,
+        links_col="citations",
+        id_col="Eid",
+        carry=[F.col("Eid").alias("citing_eid"), F.col("pub_year").alias("citing_pub_year")],
+        lookup={"cited_source_id": F.col("source.srcid").cast("string")},
+        link_name="cited_eid",
+    )
+    return links.select("citing_eid", "citing_pub_year", "cited_eid", "cited_source_id")
 
 
 def cited_source_titles(citations: DataFrame, sources: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readership.operators import join_sql
 from readership.plans.demand import account_institutions
 
 # Content classes of the reach report, exact text.
@@ -46,6 +47,15 @@ def country_reach_all(
     )
 
 
+# Reach of one institution as SQL text; the institution is a bound parameter.
+COUNTRY_REACH_SQL = """
+SELECT a.sis_hq, r.content, count(DISTINCT r.reading_countries) AS total
+FROM {reads} r
+JOIN {accounts} a ON r.account_id = a.account_id AND a.sis_hq = :institution
+GROUP BY a.sis_hq, r.content
+"""
+
+
 def country_reach(
     reads: DataFrame,
     accounts: DataFrame,
@@ -53,10 +63,12 @@ def country_reach(
     classes: Sequence[str] = CONTENT_CLASSES,
 ) -> DataFrame:
     """Distinct reading countries across one institution's accounts, per content class."""
-    pairs = account_institutions(accounts).where(F.col("sis_hq") == institution)
-    joined = _distinct_reads(reads, classes).join(pairs, on="account_id", how="inner")
-    return joined.groupBy("sis_hq", "content").agg(
-        F.count_distinct("reading_countries").alias("total")
+    return join_sql(
+        reads.sparkSession,
+        COUNTRY_REACH_SQL,
+        {"institution": institution},
+        reads=_distinct_reads(reads, classes),
+        accounts=account_institutions(accounts),
     )
 
 
