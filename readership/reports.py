@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readership.plans import accounts as acc
 from readership.plans import catalog, citations, demand, downloads, reach, usage
+from readership.session import materialize
 from readership.sources import read_table
 
 
@@ -176,8 +177,14 @@ def cited_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publication_citation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Documents published and citations made per institution, source and year."""
-    return citations.publication_citation_report(_institution_docs(spark, root), _cited_sources(spark, root))
+    """Documents published and citations made per institution, source and year.
+
+    Both parts start from the institution documents, which are stored once
+    in the checkpoint folder rather than computed for each part.
+    """
+    inst = materialize(_institution_docs(spark, root))
+    cited = citations.cited_sources(inst, read_table(spark, root, "publications"))
+    return citations.publication_citation_report(inst, cited)
 
 
 def source_year_report(spark: SparkSession, root: str) -> DataFrame:
