@@ -21,15 +21,19 @@ VIEW_RENAMES = {
 }
 
 
-def account_extract(view: DataFrame, account_type: str = "Customer") -> DataFrame:
-    """Customer rows of the account view as the flat 25-column layout.
+# Rows the extract keeps, as SQL text over the view's columns.
+CUSTOMER_ROWS = "ACCOUNT_TYPE = 'Customer'"
 
-    The filter is on a column that is not output, applied before the
-    projection so it reaches the source (a JDBC ``WHERE`` or a Parquet scan).
-    Ids become 32-bit integers, null when out of range; platform names lose
-    every space.
+
+def account_extract(view: DataFrame, predicate: str = CUSTOMER_ROWS) -> DataFrame:
+    """Rows of the account view matching ``predicate`` in the flat 25-column layout.
+
+    The SQL predicate is on a column that is not output; it is applied before
+    the projection so it reaches the source (a JDBC ``WHERE`` or a Parquet
+    scan). Ids become 32-bit integers, null when out of range; platform names
+    lose every space.
     """
-    kept = view.where(F.col("ACCOUNT_TYPE") == account_type)
+    kept = view.where(predicate)
     platform = next(c for c in kept.columns if c.upper() == "PLATFORM_NAME")
     kept = kept.withColumn(platform, F.translate(F.col(platform), " ", ""))
     return project_cast(kept, ACCOUNT_PLATFORM_FLAT, VIEW_RENAMES)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readership.functions import (
@@ -32,6 +32,9 @@ from readership.functions import (
     parse_int,
 )
 from readership.operators import filter_array_overlap, filter_token_list, filter_year, join_self_lookup
+from readership.schemas import AFFILIATIONS
+from readership.session import materialize
+from readership.sources import scan_csv_header, scan_csv_schema, sink_csv, sink_json
 
 # Open-access labels and their codes.
 OPEN_ACCESS_CODES = {"None": "0", "Full": "1", "Repository": "2"}
@@ -245,3 +248,91 @@ def document_sources_by_eid(raw: DataFrame, eids: Sequence[int]) -> DataFrame:
     return raw.where(F.col("Eid").isin(list(eids))).select(
         F.col("Eid").alias("eid"), F.col("source.srcid").cast("string").alias("source_id")
     )
+
+
+# --- jobs: read the inputs as delivered, write the outputs as consumed --------------------
+
+
+def read_affiliations(spark: SparkSession, path: str) -> DataFrame:
+    """The affiliation file: tab-separated with a header, under the declared four-column schema."""
+    return scan_csv_schema(spark, path, AFFILIATIONS, sep="\t", header=True)
+
+
+def read_entitlement_lists(spark: SparkSession, accounts_path: str, super_accounts_path: str) -> tuple[DataFrame, DataFrame]:
+    """The account map (tab-separated) and super-account list (comma-separated), both with headers."""
+    return (
+        scan_csv_header(spark, accounts_path, sep="\t"),
+        scan_csv_header(spark, super_accounts_path, sep=","),
+    )
+
+
+def _append_json(df: DataFrame, target: str, single_file: bool = False) -> DataFrame:
+    sink_json(df, target, mode="append", single_file=single_file, marker=False)
+    return df
+
+
+def curate_documents_job(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Curates raw records and appends them as JSON Lines, without a success marker."""
+    return _append_json(curate_documents(spark.read.parquet(source)), target)
+
+
+def documents_by_affiliation_job(
+    spark: SparkSession, source: str, target: str, year: int = DEFAULT_YEAR,
+    affiliations: Sequence[str] = DEFAULT_AFFILIATIONS,
+) -> DataFrame:
+    """Appends one year's documents per matching affiliation as JSON Lines, no marker."""
+    curated = curate_documents(spark.read.parquet(source))
+    return _append_json(documents_by_affiliation(curated, year, affiliations), target)
+
+
+def documents_matching_affiliations_job(
+    spark: SparkSession, source: str, target: str, year: int = DEFAULT_YEAR,
+    affiliations: Sequence[str] = DEFAULT_AFFILIATIONS,
+) -> DataFrame:
+    """Appends one year's documents with any listed affiliation as JSON Lines, no marker."""
+    curated = curate_documents(spark.read.parquet(source))
+    return _append_json(documents_matching_affiliations(curated, year, affiliations), target)
+
+
+def _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product):
+    raw = spark.read.parquet(publications)
+    accounts, supers = read_entitlement_lists(spark, accounts_path, super_accounts_path)
+    inst = institution_documents(
+        curate_documents(raw), read_affiliations(spark, affiliations_path), accounts, supers, product
+    )
+    return raw, materialize(inst)
+
+
+def cited_sources_job(
+    spark: SparkSession, publications: str, affiliations_path: str, accounts_path: str,
+    super_accounts_path: str, target: str, product: str = DEFAULT_PRODUCT,
+) -> DataFrame:
+    """Appends the citations of entitled institutions as CSV with a header, no marker."""
+    raw, inst = _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product)
+    cited = cited_sources(inst, raw)
+    sink_csv(cited, target, header=True, mode="append", marker=False)
+    return cited
+
+
+def publication_citation_report_job(
+    spark: SparkSession, publications: str, affiliations_path: str, accounts_path: str,
+    super_accounts_path: str, target: str, product: str = DEFAULT_PRODUCT,
+    source_year: int | None = None,
+) -> DataFrame:
+    """Appends the publication and citation report as JSON Lines, no marker.
+
+    With ``source_year`` the report is narrowed to the most published source
+    and that year, and written as one file.
+    """
+    raw, inst = _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product)
+    report = publication_citation_report(inst, cited_sources(inst, raw))
+    if source_year is not None:
+        return _append_json(source_year_report(report, raw, source_year), target, single_file=True)
+    return _append_json(report, target)
+
+
+def document_sources_by_eid_job(spark: SparkSession, source: str, target: str, eids: Sequence[int]) -> DataFrame:
+    """Appends the sources of listed documents as one headerless CSV file, no marker."""
+    rows = document_sources_by_eid(spark.read.parquet(source), eids)
+    sink_csv(rows, target, header=False, mode="append", single_file=True, marker=False)
+    return rows

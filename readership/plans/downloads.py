@@ -8,7 +8,7 @@ scan stage (and push into Parquet where the column is bare).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from readership.functions import epoch_month_start
 from readership.schemas import USAGE_EVENT_COLUMNS
 from readership.sources import scan_csv_positional, sink_csv
+from readership.sources.head import scan_parquet_head
 
 
 @dataclass(frozen=True)
@@ -123,23 +124,29 @@ def usage_events_distinct(events: DataFrame) -> DataFrame:
 def smaller_event_dataset(events: DataFrame, n: int = 10000) -> DataFrame:
     """A development cut of ``min(n, rows)`` event rows; which rows is left open.
 
-    A plain ``limit``: Spark stops reading once ``n`` rows are gathered.
+    Over a whole large table prefer ``scan_parquet_head``, which opens only
+    the leading files; a ``limit`` here gathers up to ``n`` rows from every
+    input partition into one task.
     """
     return events.select(*USAGE_EVENT_COLUMNS).limit(n)
 
 
-def download_events_job(spark: SparkSession, event_paths, target: str) -> DataFrame:
+def download_events_job(spark: SparkSession, event_paths, target: str, null_value: str | None = None) -> DataFrame:
     """Reads headerless event files and writes download events as CSV with a header.
 
-    Earlier output is replaced. Returns the written rows.
+    Earlier output is replaced. ``null_value`` names the files' null marker,
+    if any. Returns the written rows.
     """
-    kept = download_events(read_usage_events(spark, event_paths))
+    kept = download_events(read_usage_events(spark, event_paths, null_value))
     sink_csv(kept, target, header=True, mode="overwrite")
     return kept
 
 
-def smaller_event_dataset_job(spark: SparkSession, event_paths, target: str, n: int = 10000) -> DataFrame:
-    """Writes a cut of ``n`` event rows as one CSV file with a header, replacing earlier output."""
-    cut = smaller_event_dataset(read_usage_events(spark, event_paths), n)
+def smaller_event_dataset_job(spark: SparkSession, events_parquet: str, target: str, n: int = 10000) -> DataFrame:
+    """Writes a cut of ``n`` event rows as one CSV file with a header, replacing earlier output.
+
+    Only the leading Parquet files needed to hold ``n`` rows are read.
+    """
+    cut = smaller_event_dataset(scan_parquet_head(spark, events_parquet, n), n)
     sink_csv(cut, target, header=True, mode="overwrite", single_file=True)
     return cut

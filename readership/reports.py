@@ -13,6 +13,7 @@ from readership.plans import accounts as acc
 from readership.plans import catalog, citations, demand, downloads, reach, usage
 from readership.session import materialize
 from readership.sources import read_table
+from readership.sources.head import scan_parquet_head
 
 
 def _typed_report(spark: SparkSession, root: str) -> DataFrame:
@@ -238,8 +239,10 @@ def usage_events_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def smaller_event_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """A 10,000-row cut of the event log."""
-    return downloads.smaller_event_dataset(read_table(spark, root, "usage_events"))
+    """A 10,000-row cut of the event log, read from its leading files only."""
+    n = 10000
+    events = scan_parquet_head(spark, f"{root.rstrip('/')}/usage_events.parquet", n)
+    return downloads.smaller_event_dataset(events, n)
 
 
 # --- usage ----------------------------------------------------------------------------
