@@ -139,8 +139,8 @@ def usage_events_dedup_stream(
 ) -> StreamingQuery:
     """Appends each distinct event row once, even when its copy arrives in a later batch.
 
-    Seen rows are remembered in the state store without expiry, because the
-    contract allows a copy at any later time. Point
+    Seen rows are remembered in the state store without expiry, because a
+    copy may arrive at any later time. Point
     ``spark.sql.streaming.stateStore.providerClass`` at the RocksDB provider
     so that state lives on local disk rather than the executor heap.
     """

@@ -26,7 +26,7 @@ def test_every_sql_names_a_report():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_sql_small(spark, sf001, duck_small, name):
+def test_report_matches_sql_small(spark, sf001, duck_small, ansi, name):
     df = getattr(reports, name)(spark, sf001)
     assert oracle.diff(df, duck_small, reference_sql.load(name)) is None
 
