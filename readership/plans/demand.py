@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readership.functions import month_key, month_offset, parse_int, parse_report_date
@@ -280,3 +280,50 @@ def write_demand_report(report: DataFrame, target: str) -> None:
     """Writes the trailing report as CSV with a header, the month list joined by ``;``."""
     flat = report.withColumn("Month_ta_List", F.array_join("Month_ta_List", ";"))
     sink_csv(flat, target, header=True, mode="overwrite")
+
+
+def institution_top_turnaways(
+    report: DataFrame, accounts: DataFrame, k: int = 10, horizon: str = "m12"
+) -> DataFrame:
+    """Each institution's ``k`` journals with the most turnaways over one horizon.
+
+    Report rows are summed per (institution, ISSN) across the institution's
+    accounts first, so the ranking window sees at most one row per journal of
+    an institution, however many accounts and months lie behind it. Journals
+    with no turnaways in the horizon and null ISSNs are not ranked; ties go to
+    the smaller ISSN text.
+    """
+    pairs = account_institutions(accounts)
+    rows = report.where(F.col("issn").isNotNull()).withColumn("account_id", F.col("account_id").cast("long"))
+    per_journal = (
+        rows.join(pairs, on="account_id", how="inner")
+        .groupBy("sis_hq", "issn")
+        .agg(
+            F.sum(horizon).alias("turnaways"),
+            F.count_distinct("account_id").alias("accounts"),
+        )
+        .where(F.col("turnaways") > 0)
+    )
+    rank = F.row_number().over(Window.partitionBy("sis_hq").orderBy(F.col("turnaways").desc(), F.col("issn")))
+    return per_journal.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "sis_hq", "rank", "issn", "turnaways", "accounts"
+    )
+
+
+def turnaway_share(monthly: DataFrame, as_of: Month = DEFAULT_AS_OF, horizon: int = 12) -> DataFrame:
+    """Requests served and turned away per account and ISSN over a trailing horizon.
+
+    From ``demand_monthly_totals``: months with ``|offset| <= horizon`` count,
+    as in the trailing report. ``share`` is turnaways over all attempts
+    (requests plus turnaways), null when there were none.
+    """
+    offset = month_offset("date_month", as_of.year, as_of.month)
+    inside = F.abs(offset) <= horizon
+    zero = F.lit(0).cast("long")
+    totals = monthly.groupBy("account_id", "issn").agg(
+        F.sum(F.when(inside, F.col("total_fta")).otherwise(zero)).alias("requests"),
+        F.sum(F.when(inside, F.col("total_ta")).otherwise(zero)).alias("turnaways"),
+    )
+    attempts = F.col("requests") + F.col("turnaways")
+    share = F.when(attempts != 0, F.col("turnaways").cast("double") / attempts.cast("double"))
+    return totals.withColumn("share", share)

@@ -69,6 +69,16 @@ def institution_turnaways(spark: SparkSession, root: str) -> DataFrame:
     return demand.institution_turnaways(_demand(spark, root), read_table(spark, root, "accounts"))
 
 
+def institution_top_turnaways(spark: SparkSession, root: str) -> DataFrame:
+    """Each institution's ten journals with the most turnaways over twelve months."""
+    return demand.institution_top_turnaways(_demand(spark, root), read_table(spark, root, "accounts"))
+
+
+def turnaway_share(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and turnaways per account and ISSN over twelve months, with the turned-away share."""
+    return demand.turnaway_share(demand.demand_monthly_totals(_typed_report(spark, root)))
+
+
 # --- catalogue ------------------------------------------------------------------------
 
 

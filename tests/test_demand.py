@@ -124,3 +124,24 @@ def test_title_report_to_parquet_replaces_output(spark, sf001, tmp_path):
         | F.col("date_month").isNull()
     ).count()
     assert os.path.isdir(target)
+
+
+def test_top_turnaways_rank_ties_by_issn(spark):
+    report = spark.createDataFrame(
+        [(1, "B", 5), (2, "B", 5), (1, "A", 10), (1, "C", 10), (2, "D", 0), (1, None, 99), (3, "E", 7)],
+        "account_id int, issn string, m12 bigint",
+    )
+    accounts = spark.createDataFrame(
+        [(" 1", "-866"), ("2", "-866"), ("2", "-866"), ("3", "x")], "account_id string, sis_hq string"
+    )
+    got = [tuple(r) for r in demand.institution_top_turnaways(report, accounts, k=2).orderBy("rank").collect()]
+    assert got == [(-866, 1, "A", 10, 1), (-866, 2, "B", 10, 2)]
+
+
+def test_turnaway_share(spark):
+    monthly = spark.createDataFrame(
+        [(1, "A", 202308, 30, 10), (1, "A", 201901, 100, 100), (2, "B", 202308, 0, 0)],
+        "account_id int, issn string, date_month int, total_fta bigint, total_ta bigint",
+    )
+    got = {(r.account_id, r.issn): (r.requests, r.turnaways, r.share) for r in demand.turnaway_share(monthly).collect()}
+    assert got == {(1, "A"): (30, 10, 0.25), (2, "B"): (0, 0, None)}
