@@ -175,9 +175,30 @@ def cited_sources(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 REPORT_KEYS = ["sis_hq", "source_id", "pub_year", "customer_id"]
+REPORT_COLUMNS = ["sis_hq", "source_id", "pub_year", "count", "report_type", "customer_id"]
 
 
-def publication_citation_report(institution_docs: DataFrame, citations: DataFrame) -> DataFrame:
+def citation_counts(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Citations per (sis_hq, cited source, citing year, customer), counted before the lookup.
+
+    References are first counted per (sis_hq, customer_id, pub_year, cited
+    document), so a much-cited document enters the join with the corpus as
+    one row per citing group rather than once per citation. Equal to
+    grouping ``cited_sources`` by the same keys.
+    """
+    refs = institution_docs.select(
+        "sis_hq", "customer_id", "pub_year", F.explode("references.eid").alias("cited_eid")
+    ).where(F.col("cited_eid").isNotNull())
+    per_document = refs.groupBy("sis_hq", "customer_id", "pub_year", "cited_eid").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    resolved = per_document.join(document_sources(raw), on="cited_eid", how="inner")
+    return resolved.groupBy(
+        "sis_hq", F.col("cited_source_id").alias("source_id"), "pub_year", "customer_id"
+    ).agg(F.sum("n").alias("count"))
+
+
+def publication_citation_report(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
     """Documents published (``source``) and citations made (``reference``) per group.
 
     Only the publication part drops empty ``sis_hq``, and only the citation
@@ -190,13 +211,11 @@ def publication_citation_report(institution_docs: DataFrame, citations: DataFram
         .withColumn("report_type", F.lit("source"))
     )
     cited = (
-        citations.where(F.col("source_id").isNotNull() & (F.col("source_id") != ""))
-        .groupBy(*REPORT_KEYS)
-        .agg(F.count(F.lit(1)).alias("count"))
+        citation_counts(institution_docs, raw)
+        .where(F.col("source_id").isNotNull() & (F.col("source_id") != ""))
         .withColumn("report_type", F.lit("reference"))
     )
-    columns = ["sis_hq", "source_id", "pub_year", "count", "report_type", "customer_id"]
-    return published.select(*columns).unionAll(cited.select(*columns))
+    return published.select(*REPORT_COLUMNS).unionAll(cited.select(*REPORT_COLUMNS))
 
 
 def most_published_source(raw: DataFrame) -> DataFrame:
@@ -231,11 +250,22 @@ def citation_links(raw: DataFrame) -> DataFrame:
     return links.select("citing_eid", "citing_pub_year", "cited_eid", "cited_source_id")
 
 
-def cited_source_titles(citations: DataFrame, sources: DataFrame) -> DataFrame:
-    """Citations and distinct cited documents per (institution, cited source), with the source title."""
-    per_source = citations.where(F.col("source_id").isNotNull()).groupBy("sis_hq", "source_id").agg(
-        F.count(F.lit(1)).alias("citations"),
-        F.count_distinct("reference").alias("cited_documents"),
+def cited_source_titles(institution_docs: DataFrame, raw: DataFrame, sources: DataFrame) -> DataFrame:
+    """Citations and distinct cited documents per (institution, cited source), with the source title.
+
+    References are counted per (sis_hq, cited document) before the corpus
+    lookup, so each cited document meets the join once per institution.
+    """
+    refs = institution_docs.select("sis_hq", F.explode("references.eid").alias("cited_eid")).where(
+        F.col("cited_eid").isNotNull()
+    )
+    per_document = refs.groupBy("sis_hq", "cited_eid").agg(F.count(F.lit(1)).alias("n"))
+    resolved = per_document.join(document_sources(raw), on="cited_eid", how="inner").where(
+        F.col("cited_source_id").isNotNull()
+    )
+    per_source = resolved.groupBy("sis_hq", F.col("cited_source_id").alias("source_id")).agg(
+        F.sum("n").alias("citations"),
+        F.count(F.lit(1)).alias("cited_documents"),
     )
     titles = sources.select(F.col("id").cast("string").alias("source_id"), "sourcetitle")
     return per_source.join(titles, on="source_id", how="left").select(
@@ -325,7 +355,7 @@ def publication_citation_report_job(
     and that year, and written as one file.
     """
     raw, inst = _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product)
-    report = publication_citation_report(inst, cited_sources(inst, raw))
+    report = publication_citation_report(inst, raw)
     if source_year is not None:
         return _append_json(source_year_report(report, raw, source_year), target, single_file=True)
     return _append_json(report, target)

@@ -194,8 +194,7 @@ def publication_citation_report(spark: SparkSession, root: str) -> DataFrame:
     in the checkpoint folder rather than computed for each part.
     """
     inst = materialize(_institution_docs(spark, root))
-    cited = citations.cited_sources(inst, read_table(spark, root, "publications"))
-    return citations.publication_citation_report(inst, cited)
+    return citations.publication_citation_report(inst, read_table(spark, root, "publications"))
 
 
 def source_year_report(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +210,9 @@ def citation_links(spark: SparkSession, root: str) -> DataFrame:
 
 def cited_source_titles(spark: SparkSession, root: str) -> DataFrame:
     """Citations per institution and cited source, with source titles."""
-    return citations.cited_source_titles(_cited_sources(spark, root), read_table(spark, root, "serial_sources"))
+    return citations.cited_source_titles(
+        _institution_docs(spark, root), read_table(spark, root, "publications"), read_table(spark, root, "serial_sources")
+    )
 
 
 def document_sources_by_eid(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_cited_sources_counts_repeats_and_drops_dangling(corpus):
 def test_publication_citation_report(corpus):
     raw = corpus[0]
     inst = _institution(corpus)
-    report = citations.publication_citation_report(inst, citations.cited_sources(inst, raw))
+    report = citations.publication_citation_report(inst, raw)
     got = sorted(((r.report_type, r.sis_hq, r.source_id, r.pub_year, r["count"]) for r in report.collect()), key=str)
     want = [("reference", "H", "12", 2021, 2), ("source", "H", "11", 2021, 1), ("source", "H", None, 2020, 1)]
     assert got == sorted(want, key=str)
@@ -99,7 +99,7 @@ def test_curate_documents_shapes(corpus):
 def test_source_year_report_picks_most_published_source(corpus):
     raw = corpus[0]
     inst = _institution(corpus)
-    report = citations.publication_citation_report(inst, citations.cited_sources(inst, raw))
+    report = citations.publication_citation_report(inst, raw)
     got = citations.source_year_report(report, raw, 2021).collect()
     assert [(r.report_type, r.source_id) for r in got] == [("source", "11")]
     assert citations.source_year_report(report, raw, 2021).columns == report.columns
