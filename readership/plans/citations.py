@@ -31,7 +31,13 @@ from readership.functions import (
     null_default,
     parse_int,
 )
-from readership.operators import filter_array_overlap, filter_token_list, filter_year, join_self_lookup
+from readership.operators import (
+    filter_array_overlap,
+    filter_token_list,
+    filter_year,
+    join_array_key,
+    join_self_lookup,
+)
 from readership.schemas import AFFILIATIONS
 from readership.session import materialize
 from readership.sources import scan_csv_header, scan_csv_schema, sink_csv, sink_json
@@ -142,8 +148,8 @@ def institution_documents(
         "sis_hq", "customer_id", F.col("affil_id").alias("affiliation")
     )
     dated = dated_documents(curated).select("eid", "source_id", "pub_year", "affiliation_ids", "references")
-    links = dated.select("eid", F.explode("affiliation_ids").alias("affiliation"))
-    matched = links.join(entitled, on="affiliation", how="inner").select("eid", "sis_hq", "customer_id").distinct()
+    links = join_array_key(dated.select("eid", "affiliation_ids"), "affiliation_ids", entitled, "affiliation")
+    matched = links.select("eid", "sis_hq", "customer_id").distinct()
     docs = dated.select("eid", "source_id", "pub_year", "references")
     return matched.join(docs, on="eid", how="inner").select(
         "eid", "source_id", "pub_year", "references", "sis_hq", "customer_id"
