@@ -1,11 +1,12 @@
 """A replay-safe sink for running aggregates emitted in update mode.
 
 Update mode emits, per micro-batch, the new running value of every key the
-batch touched. ``batch_writer`` stores those rows under ``<target>/batch=<id>``
-with overwrite, so a batch replayed after a failure rewrites the same folder
-and nothing is lost or doubled. ``read_latest`` resolves the current value of
-each key as the row from its highest batch; ``compact`` folds all batches into
-one, which keeps reads cheap on long-running streams.
+batch touched. ``batch_writer`` stores those rows under ``<target>/batch=<id>``.
+A batch replayed after a failure finds its folder already committed (it holds
+the success marker) and is skipped, so nothing is lost, doubled or deleted.
+``read_latest`` resolves the current value of each key as the row from its
+highest batch; ``compact`` folds all batches into a new folder, which keeps
+reads cheap on long-running streams.
 """
 
 from __future__ import annotations
@@ -18,12 +19,26 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch"
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each micro-batch's updated rows to its own folder."""
+    """A ``foreachBatch`` function that writes each micro-batch's updated rows to its own folder.
+
+    Replays of a committed batch are skipped; the streaming checkpoint
+    guarantees a replayed batch carries the same rows. Commits are recognised
+    by Hadoop's ``_SUCCESS`` marker, so it must stay enabled (the default).
+    """
     base = target.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/{BATCH_COLUMN}={batch_id}")
+        folder = f"{base}/{BATCH_COLUMN}={batch_id}"
+        if _committed(batch.sparkSession, folder):
+            return
+        batch.write.mode("append").parquet(folder)
 
     return write
 
@@ -42,7 +57,10 @@ def read_latest(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFr
 
 
 def compact(spark: SparkSession, target: str, compacted: str, keys: Sequence[str]) -> DataFrame:
-    """Writes the current rows of ``target`` to ``compacted`` as one batch and returns them."""
+    """Writes the current rows of ``target`` to a new folder ``compacted`` as one batch.
+
+    ``compacted`` must not exist yet. Returns the compacted rows.
+    """
     latest = read_latest(spark, target, keys)
-    latest.write.mode("overwrite").parquet(f"{compacted.rstrip('/')}/{BATCH_COLUMN}=0")
+    latest.write.mode("errorifexists").parquet(f"{compacted.rstrip('/')}/{BATCH_COLUMN}=0")
     return spark.read.parquet(compacted).drop(BATCH_COLUMN)
