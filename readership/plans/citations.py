@@ -161,15 +161,22 @@ def document_sources(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("Eid").alias("cited_eid"), F.col("source.srcid").cast("string").alias("cited_source_id"))
 
 
+def _references(institution_docs: DataFrame, *keys: str) -> DataFrame:
+    """One row per non-null reference of each document, with the given columns."""
+    return institution_docs.select(*keys, F.explode("references.eid").alias("cited_eid")).where(
+        F.col("cited_eid").isNotNull()
+    )
+
+
 def cited_sources(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
     """One row per citation made by institutions' documents, with the cited document's source.
 
     Repeated references count each time; null and dangling references drop.
-    The cited side is the whole, unfiltered corpus.
+    The cited side is the whole, unfiltered corpus. A much-cited document is a
+    hot key on the reference side only; adaptive execution splits its
+    partition across tasks, each joined with the one matching corpus row.
     """
-    refs = institution_docs.select(
-        "sis_hq", "customer_id", "pub_year", F.explode("references.eid").alias("cited_eid")
-    ).where(F.col("cited_eid").isNotNull())
+    refs = _references(institution_docs, "sis_hq", "customer_id", "pub_year")
     resolved = refs.join(document_sources(raw), on="cited_eid", how="inner")
     return resolved.select(
         "sis_hq",
@@ -192,9 +199,7 @@ def citation_counts(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
     one row per citing group rather than once per citation. Equal to
     grouping ``cited_sources`` by the same keys.
     """
-    refs = institution_docs.select(
-        "sis_hq", "customer_id", "pub_year", F.explode("references.eid").alias("cited_eid")
-    ).where(F.col("cited_eid").isNotNull())
+    refs = _references(institution_docs, "sis_hq", "customer_id", "pub_year")
     per_document = refs.groupBy("sis_hq", "customer_id", "pub_year", "cited_eid").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -262,9 +267,7 @@ def cited_source_titles(institution_docs: DataFrame, raw: DataFrame, sources: Da
     References are counted per (sis_hq, cited document) before the corpus
     lookup, so each cited document meets the join once per institution.
     """
-    refs = institution_docs.select("sis_hq", F.explode("references.eid").alias("cited_eid")).where(
-        F.col("cited_eid").isNotNull()
-    )
+    refs = _references(institution_docs, "sis_hq")
     per_document = refs.groupBy("sis_hq", "cited_eid").agg(F.count(F.lit(1)).alias("n"))
     resolved = per_document.join(document_sources(raw), on="cited_eid", how="inner").where(
         F.col("cited_source_id").isNotNull()
