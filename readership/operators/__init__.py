@@ -9,8 +9,10 @@ from readership.operators.relational import (
     filter_present,
     filter_token_list,
     filter_year,
+    hot_keys,
     join_anti,
     join_array_key,
+    join_lookup,
     join_self_lookup,
     join_sql,
     limit_rows,
@@ -28,8 +30,10 @@ __all__ = [
     "filter_present",
     "filter_token_list",
     "filter_year",
+    "hot_keys",
     "join_anti",
     "join_array_key",
+    "join_lookup",
     "join_self_lookup",
     "join_sql",
     "limit_rows",

@@ -92,20 +92,30 @@ def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
 
 # --- joins ------------------------------------------------------------------------------
 
+# Rows a key must hold to take the broadcast path of ``join_lookup``, and the most keys that may.
+HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
 
 def join_array_key(
-    left: DataFrame, array_col: str, right: DataFrame, key: str, element: str | None = None
+    left: DataFrame,
+    array_col: str,
+    right: DataFrame,
+    key: str,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Joins each element of ``left[array_col]`` to ``right[key]``.
 
-    The array is exploded first (null and empty arrays give no row), keeping
-    every other ``left`` column; repeated elements give repeated rows.
+    The array is exploded into a column named ``key`` (null and empty arrays
+    give no row), keeping every other ``left`` column; repeated elements give
+    repeated rows. Elements shared by very many rows go through
+    ``join_lookup``'s broadcast path (``split_hot_keys=False`` turns that off).
     """
-    element = element or key
-    exploded = left.withColumn(element, F.explode(array_col))
-    if element == key:
+    exploded = left.withColumn(key, F.explode(array_col))
+    if not split_hot_keys:
         return exploded.join(right, on=key, how="inner")
-    return exploded.join(right, exploded[element] == right[key], "inner")
+    return join_lookup(exploded, right, key)
 
 
 def join_self_lookup(
@@ -115,19 +125,71 @@ def join_self_lookup(
     carry: Sequence[ColumnLike],
     lookup: Mapping[str, ColumnLike],
     link_name: str = "link",
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Follows each link in ``df[links_col]`` to the row of the same table with that id.
 
     ``carry`` are columns of the linking row; ``lookup`` maps output names to
     columns of the linked row. Only ``(id, lookup...)`` of the linked side
     is read, so the join shuffles narrow rows; null links and links to
-    missing ids drop; repeated links repeat.
+    missing ids drop; repeated links repeat. Ids must be unique; much-linked
+    ids go through ``join_lookup``'s broadcast path (``split_hot_keys=False``
+    turns that off).
     """
     links = df.select(*carry, F.explode(links_col).alias(link_name)).where(F.col(link_name).isNotNull())
     targets = df.select(
         F.col(id_col).alias(link_name), *[as_column(c).alias(n) for n, c in lookup.items()]
     )
-    return links.join(targets, on=link_name, how="inner")
+    if not split_hot_keys:
+        return links.join(targets, on=link_name, how="inner")
+    return join_lookup(links, targets, link_name)
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, max_keys: int | None = None) -> DataFrame:
+    """The (at most ``max_keys``) keys of ``df`` holding at least ``min_rows`` rows each.
+
+    Counting uses map-side partial sums; the top-k step keeps ``max_keys``
+    rows per partition, so the result has a proven size bound. Defaults are
+    the module's ``HOT_KEY_ROWS`` and ``MAX_HOT_KEYS``.
+    """
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        counts.where(F.col("_rows") >= min_rows)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(max_keys)
+        .select(key)
+    )
+
+
+def join_lookup(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    min_rows: int | None = None,
+    max_keys: int | None = None,
+) -> DataFrame:
+    """Equi-join (inner or left) of a large table to a lookup with few rows per key, safe for hot keys.
+
+    One key may hold a large share of ``big`` (a much-cited document, a
+    mega-journal ISSN, a hot account). A plain shuffle join sends all of its
+    rows to one task, and adaptive skew handling, which judges partitions by
+    compressed bytes, can miss rows that compress well. So the hot keys are
+    counted first (``hot_keys``; at most ``max_keys`` of them reach the
+    driver). Without any, this is the plain join. Otherwise rows of hot keys
+    join a broadcast of just those keys' lookup rows, in place, and all other
+    rows take the ordinary shuffle join. The result equals
+    ``big.join(lookup, key, how)``.
+    """
+    hot = [row[0] for row in hot_keys(big, key, min_rows, max_keys).collect()]
+    if not hot:
+        return big.join(lookup, on=key, how=how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on=key, how=how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(lookup, on=key, how=how)
+    return hot_part.unionByName(cold_part)
 
 
 def join_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,6 +36,7 @@ from readership.operators import (
     filter_token_list,
     filter_year,
     join_array_key,
+    join_lookup,
     join_self_lookup,
 )
 from readership.schemas import AFFILIATIONS
@@ -173,11 +174,12 @@ def cited_sources(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
 
     Repeated references count each time; null and dangling references drop.
     The cited side is the whole, unfiltered corpus. A much-cited document is a
-    hot key on the reference side only; adaptive execution splits its
-    partition across tasks, each joined with the one matching corpus row.
+    hot key on the reference side only; ``join_lookup`` resolves its rows
+    against a broadcast of the hot documents' sources, so no task receives
+    all of them.
     """
     refs = _references(institution_docs, "sis_hq", "customer_id", "pub_year")
-    resolved = refs.join(document_sources(raw), on="cited_eid", how="inner")
+    resolved = join_lookup(refs, document_sources(raw), "cited_eid")
     return resolved.select(
         "sis_hq",
         F.col("cited_source_id").alias("source_id"),

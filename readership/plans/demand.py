@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readership.functions import month_key, month_offset, parse_int, parse_report_date
+from readership.operators import join_lookup
 from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_COUNTS
 from readership.sources import scan_csv_positional, sink_csv, sink_parquet
 
@@ -222,7 +223,7 @@ def trailing_demand_titles(report: DataFrame, sources: DataFrame) -> DataFrame:
     row with no match, or a null ISSN, appears once with a null title.
     """
     titles = issn_titles(sources).where(F.col("issn").isNotNull())
-    joined = report.join(titles, on="issn", how="left")
+    joined = join_lookup(report, titles, "issn", how="left")
     return joined.select("account_id", "issn", "title", "m6", "m12", "m24", "m36")
 
 
@@ -242,7 +243,7 @@ def family_turnaways(report: DataFrame, families: DataFrame) -> DataFrame:
     demand = report.select(
         "account_id", F.upper(F.translate("issn", "-", "")).alias("norm_issn"), "m12", "m36"
     ).where(F.col("norm_issn").isNotNull())
-    matched = demand.join(pairs, on="norm_issn", how="inner")
+    matched = join_lookup(demand, pairs, "norm_issn")
     return matched.groupBy("PL3").agg(
         F.count_distinct("norm_issn").alias("issns"),
         F.count_distinct("account_id").alias("accounts"),
@@ -268,7 +269,7 @@ def institution_turnaways(report: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     pairs = account_institutions(accounts)
     rows = report.withColumn("account_id", F.col("account_id").cast("long"))
-    matched = rows.join(pairs, on="account_id", how="inner")
+    matched = join_lookup(rows, pairs, "account_id")
     return matched.groupBy("sis_hq").agg(
         F.count_distinct("account_id").alias("accounts"),
         F.count_distinct("issn").alias("issns"),
@@ -296,7 +297,7 @@ def institution_top_turnaways(
     pairs = account_institutions(accounts)
     rows = report.where(F.col("issn").isNotNull()).withColumn("account_id", F.col("account_id").cast("long"))
     per_journal = (
-        rows.join(pairs, on="account_id", how="inner")
+        join_lookup(rows, pairs, "account_id")
         .groupBy("sis_hq", "issn")
         .agg(
             F.sum(horizon).alias("turnaways"),

@@ -24,6 +24,11 @@ def _demand(spark: SparkSession, root: str) -> DataFrame:
     return demand.demand_report(read_table(spark, root, "title_report"))
 
 
+def _stored_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The demand report computed once and kept in the checkpoint folder for rollups that read it twice."""
+    return materialize(_demand(spark, root))
+
+
 # --- demand ---------------------------------------------------------------------------
 
 
@@ -55,23 +60,23 @@ def turnaway_horizons(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_demand_titles(spark: SparkSession, root: str) -> DataFrame:
     """The trailing report with catalogue titles."""
-    return demand.trailing_demand_titles(_demand(spark, root), read_table(spark, root, "serial_sources"))
+    return demand.trailing_demand_titles(_stored_demand(spark, root), read_table(spark, root, "serial_sources"))
 
 
 def family_turnaways(spark: SparkSession, root: str) -> DataFrame:
     """Trailing turnaways per journal family."""
     families = catalog.clean_journal_families(read_table(spark, root, "journal_families"))
-    return demand.family_turnaways(_demand(spark, root), families)
+    return demand.family_turnaways(_stored_demand(spark, root), families)
 
 
 def institution_turnaways(spark: SparkSession, root: str) -> DataFrame:
     """Trailing turnaways per institution."""
-    return demand.institution_turnaways(_demand(spark, root), read_table(spark, root, "accounts"))
+    return demand.institution_turnaways(_stored_demand(spark, root), read_table(spark, root, "accounts"))
 
 
 def institution_top_turnaways(spark: SparkSession, root: str) -> DataFrame:
     """Each institution's ten journals with the most turnaways over twelve months."""
-    return demand.institution_top_turnaways(_demand(spark, root), read_table(spark, root, "accounts"))
+    return demand.institution_top_turnaways(_stored_demand(spark, root), read_table(spark, root, "accounts"))
 
 
 def turnaway_share(spark: SparkSession, root: str) -> DataFrame:

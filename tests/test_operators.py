@@ -16,8 +16,10 @@ from readership.operators import (
     filter_present,
     filter_token_list,
     filter_year,
+    hot_keys,
     join_anti,
     join_array_key,
+    join_lookup,
     join_self_lookup,
     join_sql,
     limit_rows,
@@ -98,3 +100,17 @@ def test_aggregates_and_limits(spark):
     assert {r.k: r["count"] for r in agg_count(df, ["k"], "v").collect()} == {"a": 3, "b": 0}
     assert [r.v for r in limit_rows(df.where(F.col("v").isNotNull()), 2, [F.col("v").desc()]).collect()] == [3, 2]
     assert limit_rows(df, 3).count() == 3
+
+
+def test_join_lookup_equals_plain_join_with_hot_keys(spark):
+    # Made-up links: key 7 holds most rows, key 3 a few, key 99 has no lookup row.
+    rows = [(7, i) for i in range(50)] + [(3, 1), (3, 2), (99, 5), (None, 6)]
+    big = spark.createDataFrame(rows, "k bigint, v int")
+    lookup = spark.createDataFrame([(7, "seven"), (3, "three"), (4, "four")], "k bigint, label string")
+    for how in ("inner", "left"):
+        plain = big.join(lookup, "k", how)
+        for min_rows, max_keys in [(10, 5), (1, 1), (1000, 5)]:
+            split = join_lookup(big, lookup, "k", how, min_rows=min_rows, max_keys=max_keys)
+            assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    assert [r.k for r in hot_keys(big, "k", 10).collect()] == [7]
+    assert [r.k for r in hot_keys(big, "k", 1, max_keys=2).collect()] == [7, 3]
