@@ -99,3 +99,14 @@ def test_citation_jobs_append_json_and_csv_without_marker(spark, sf001, tmp_path
     citations.documents_by_affiliation_job(spark, pubs, by_aff)
     citations.documents_matching_affiliations_job(spark, pubs, str(tmp_path / "matching"))
     assert not os.path.exists(os.path.join(by_aff, "_SUCCESS"))
+
+
+def test_command_line_lists_and_runs_a_report(spark, sf001, tmp_path, capsys):
+    from readership.__main__ import available, main
+
+    assert main(["--list"]) == 0
+    assert "trailing_demand" in capsys.readouterr().out
+    assert "trailing_demand" in available()
+    target = str(tmp_path / "report")
+    assert main(["monthly_downloads", sf001, target, "--format", "csv"]) == 0
+    assert spark.read.csv(target, header=True).count() == downloads.monthly_downloads(read_table(spark, sf001, "usage_events")).count()
