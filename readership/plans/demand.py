@@ -191,17 +191,18 @@ def title_report_to_parquet(
     target: str,
     rejects_target: str | None = None,
     null_value: str | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Converts headerless tab-separated title report files into typed Parquet.
 
-    The target is replaced. When ``rejects_target`` is given, rows without a
-    month key are written there beside the typed report (as Parquet) and the
-    job still succeeds. Returns the typed table as written.
+    ``mode="overwrite"`` replaces earlier output. When ``rejects_target`` is
+    given, rows without a month key are written there beside the typed report
+    (as Parquet) and the job still succeeds. Returns the typed table as written.
     """
     raw = read_title_report(spark, report_paths, null_value)
-    sink_parquet(normalize_title_report(raw), target, mode="overwrite")
+    sink_parquet(normalize_title_report(raw), target, mode=mode)
     if rejects_target is not None:
-        sink_parquet(title_report_rejects(raw), rejects_target, mode="overwrite")
+        sink_parquet(title_report_rejects(raw), rejects_target, mode=mode)
     return spark.read.parquet(target)
 
 
@@ -277,10 +278,10 @@ def institution_turnaways(report: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def write_demand_report(report: DataFrame, target: str) -> None:
+def write_demand_report(report: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Writes the trailing report as CSV with a header, the month list joined by ``;``."""
     flat = report.withColumn("Month_ta_List", F.array_join("Month_ta_List", ";"))
-    sink_csv(flat, target, header=True, mode="overwrite")
+    sink_csv(flat, target, header=True, mode=mode)
 
 
 def institution_top_turnaways(

@@ -131,22 +131,27 @@ def smaller_event_dataset(events: DataFrame, n: int = 10000) -> DataFrame:
     return events.select(*USAGE_EVENT_COLUMNS).limit(n)
 
 
-def download_events_job(spark: SparkSession, event_paths, target: str, null_value: str | None = None) -> DataFrame:
+def download_events_job(
+    spark: SparkSession, event_paths, target: str, null_value: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Reads headerless event files and writes download events as CSV with a header.
 
-    Earlier output is replaced. ``null_value`` names the files' null marker,
-    if any. Returns the written rows.
+    ``mode="overwrite"`` replaces earlier output. ``null_value`` names the
+    files' null marker, if any. Returns the written rows.
     """
     kept = download_events(read_usage_events(spark, event_paths, null_value))
-    sink_csv(kept, target, header=True, mode="overwrite")
+    sink_csv(kept, target, header=True, mode=mode)
     return kept
 
 
-def smaller_event_dataset_job(spark: SparkSession, events_parquet: str, target: str, n: int = 10000) -> DataFrame:
-    """Writes a cut of ``n`` event rows as one CSV file with a header, replacing earlier output.
+def smaller_event_dataset_job(
+    spark: SparkSession, events_parquet: str, target: str, n: int = 10000, mode: str = "errorifexists"
+) -> DataFrame:
+    """Writes a cut of ``n`` event rows as one CSV file with a header.
 
     Only the leading Parquet files needed to hold ``n`` rows are read.
+    ``mode="overwrite"`` replaces earlier output.
     """
     cut = smaller_event_dataset(scan_parquet_head(spark, events_parquet, n), n)
-    sink_csv(cut, target, header=True, mode="overwrite", single_file=True)
+    sink_csv(cut, target, header=True, mode=mode, single_file=True)
     return cut

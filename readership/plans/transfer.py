@@ -41,9 +41,13 @@ def csv_to_parquet(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     sep: str = "\t",
     null_value: str | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Reads headerless delimited text by position, optionally types it, writes Parquet (replacing)."""
+    """Reads headerless delimited text by position, optionally types it, writes Parquet.
+
+    ``mode="overwrite"`` replaces earlier output.
+    """
     df = scan_csv_positional(spark, source, names, sep=sep, null_value=null_value)
     typed = transform(df) if transform else df
-    sink_parquet(typed, target, mode="overwrite")
+    sink_parquet(typed, target, mode=mode)
     return spark.read.parquet(target)

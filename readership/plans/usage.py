@@ -58,14 +58,17 @@ def monthly_usage_job(
     as_of_year: int = DEFAULT_AS_OF_YEAR,
     reasons: Sequence[str] = USAGE_REASONS,
     platform: int = DEFAULT_PLATFORM,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Reads the 60 ``root/yyyyMM`` month folders and writes one CSV file with a header.
 
-    A missing month folder fails the job; earlier output is replaced.
+    A missing month folder fails the job. ``mode="overwrite"`` replaces
+    earlier output. The aggregation stays parallel; only the final write
+    runs as one task, so the single file suits report-sized results.
     """
     facts = scan_month_range(spark, root, as_of_year)
     usage = monthly_usage(facts, as_of_year, reasons, platform)
-    sink_csv(usage, target, header=True, mode="overwrite", single_file=True, shuffle=True)
+    sink_csv(usage, target, header=True, mode=mode, single_file=True, shuffle=True)
     return usage
 
 

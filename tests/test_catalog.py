@@ -12,6 +12,7 @@ from readership.sources import read_table
 
 
 def test_family_exclusion_keeps_null_issn_and_other_families(spark):
+    # Made-up family rows: ids, titles and ISSNs are invented for the test.
     rows = [
         ("1", "t1", "Clinics", "1111-1111"),
         ("2", "t2", "Seminars", "1111-1111"),
@@ -26,6 +27,7 @@ def test_family_exclusion_keeps_null_issn_and_other_families(spark):
 
 
 def _sources(spark):
+    # Made-up catalogue rows.
     rows = [
         (1, "T1", ["a", "b"], ["a"], [10, 20]),
         (2, "T2", ["c"], [], [10]),
@@ -71,5 +73,5 @@ def test_flatten_job_replaces_output(spark, sf001, tmp_path):
     target = str(tmp_path / "flat")
     src = os.path.join(sf001, "serial_sources.parquet")
     first = catalog.flatten_sources_job(spark, src, target).count()
-    second = catalog.flatten_sources_job(spark, src, target).count()
+    second = catalog.flatten_sources_job(spark, src, target, mode="overwrite").count()
     assert first == second

@@ -117,7 +117,7 @@ def test_title_report_to_parquet_replaces_output(spark, sf001, tmp_path):
     sink_csv(raw, src, header=False, sep="\t", mode="overwrite")
     target = str(tmp_path / "typed")
     first = demand.title_report_to_parquet(spark, src, target, rejects_target=target + "-rejects").count()
-    again = demand.title_report_to_parquet(spark, src, target).count()
+    again = demand.title_report_to_parquet(spark, src, target, mode="overwrite").count()
     assert first == again == raw.count()
     assert spark.read.parquet(target + "-rejects").count() == raw.where(
         ~F.trim(F.translate("date_month", "-", "")).substr(1, 6).rlike(r"^[0-9]{6}$")

@@ -32,7 +32,7 @@ def test_smaller_event_dataset_job_writes_one_file(spark, sf001, tmp_path):
     target = str(tmp_path / "cut")
     src = os.path.join(sf001, "usage_events.parquet")
     downloads.smaller_event_dataset_job(spark, src, target, 300)
-    downloads.smaller_event_dataset_job(spark, src, target, 300)
+    downloads.smaller_event_dataset_job(spark, src, target, 300, mode="overwrite")
     assert len(_parts(target)) == 1
     assert spark.read.csv(target, header=True).count() == 300
 
@@ -43,7 +43,7 @@ def test_download_events_job_reads_tsv_and_replaces_output(spark, sf001, tmp_pat
     sink_csv(events, src, header=False, sep="\t", null_value="\\N")
     target = str(tmp_path / "downloads")
     downloads.download_events_job(spark, src, target, null_value="\\N")
-    downloads.download_events_job(spark, src, target, null_value="\\N")
+    downloads.download_events_job(spark, src, target, null_value="\\N", mode="overwrite")
     back = spark.read.csv(target, header=True)
     assert back.count() == downloads.download_events(events).count()
     assert back.columns == USAGE_EVENT_COLUMNS + ["date_month"]

@@ -47,6 +47,7 @@ def test_project_columns_and_nested(spark):
 
 
 def test_filters_and_their_null_handling(spark):
+    # Made-up rows mixing return codes, data types, product lists and years.
     df = spark.createDataFrame(
         [("301", "Journal", "", "x,prod", ["a"], "2021"), ("0301", "journal ", None, None, None, " 2021 "),
          (None, "JOURNAL", "v", "{PROD}", ["b", None], "x")],

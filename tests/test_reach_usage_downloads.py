@@ -30,6 +30,7 @@ def test_approximate_reach_within_ten_percent(spark, sf01):
 
 
 def _event(**fields):
+    """A made-up event row: a valid download unless ``fields`` override it."""
     row = dict.fromkeys(USAGE_EVENT_COLUMNS, "x")
     row.update(
         timestamp="1675209600.5", pii="P1", return_code="200", key_event="ArticleURL",
@@ -97,6 +98,7 @@ def test_usage_reason_audit_laws(spark, sf01):
 
 
 def test_super_account_usage_counts_accounts_under_each_parent(spark):
+    # Made-up usage facts and account hierarchy.
     facts = spark.createDataFrame(
         [(202001, 1, "i", "Author", 1, 5), (202001, 1, "j", "Author", 1, None), (202001, 2, "i", "Author", 1, 7),
          (202001, 3, "i", "author", 1, 9), (201812, 1, "i", "Author", 1, 100)],
