@@ -154,13 +154,20 @@ def _parse_folder_date(name: str, date_format: str) -> date | None:
 SNAPSHOT_FORMATS = {"yyyyMMdd": "%Y%m%d", "yyyy-MM-dd": "%Y-%m-%d", "yyyyMM": "%Y%m", "yyyy-MM": "%Y-%m"}
 
 
-def latest_snapshot(spark: SparkSession, root: str, date_format: str = "yyyyMMdd", marker: str = "_SUCCESS") -> str:
+def latest_snapshot(
+    spark: SparkSession,
+    root: str,
+    date_format: str = "yyyyMMdd",
+    marker: str = "_SUCCESS",
+    not_before: date | None = None,
+) -> str:
     """The newest dated child folder of ``root`` that holds a completion marker.
 
     Candidates are child folders whose names start with a digit and parse in
-    ``date_format``; they are ordered by parsed date, not by listing order.
-    Only folder names and one marker check per candidate are read, on the
-    driver. Raises ``FileNotFoundError`` when no candidate is complete.
+    ``date_format`` (dated ``not_before`` or later, when given); they are
+    ordered by parsed date, not by listing order. Only folder names and one
+    marker check per candidate are read, on the driver. Raises
+    ``FileNotFoundError`` when no candidate is complete.
     """
     py_format = SNAPSHOT_FORMATS.get(date_format, date_format)
     fs, hroot, jvm = _hadoop_fs(spark, root)
@@ -172,7 +179,7 @@ def latest_snapshot(spark: SparkSession, root: str, date_format: str = "yyyyMMdd
         if not name[:1].isdigit():
             continue
         parsed = _parse_folder_date(name, py_format)
-        if parsed is not None:
+        if parsed is not None and (not_before is None or parsed >= not_before):
             candidates.append((parsed, status.getPath()))
     for _, folder in sorted(candidates, key=lambda c: c[0], reverse=True):
         if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, marker)):
@@ -181,7 +188,11 @@ def latest_snapshot(spark: SparkSession, root: str, date_format: str = "yyyyMMdd
 
 
 def scan_latest_snapshot(
-    spark: SparkSession, root: str, date_format: str = "yyyyMMdd", fmt: str = "parquet"
+    spark: SparkSession,
+    root: str,
+    date_format: str = "yyyyMMdd",
+    fmt: str = "parquet",
+    not_before: date | None = None,
 ) -> DataFrame:
     """Reads the newest complete dated snapshot under ``root`` (see ``latest_snapshot``)."""
-    return spark.read.format(fmt).load(latest_snapshot(spark, root, date_format))
+    return spark.read.format(fmt).load(latest_snapshot(spark, root, date_format, not_before=not_before))
