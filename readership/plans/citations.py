@@ -263,6 +263,27 @@ def citation_links(raw: DataFrame) -> DataFrame:
     return links.select("citing_eid", "citing_pub_year", "cited_eid", "cited_source_id")
 
 
+def source_citation_counts(raw: DataFrame) -> DataFrame:
+    """Citations received by each source across the corpus.
+
+    Per cited source: ``citations`` (references to its documents, repeats
+    counted), ``cited_documents`` and ``citing_documents`` (distinct ids).
+    References are first counted per (citing, cited) pair, so a much-cited
+    document meets the corpus lookup once per citing document; references to
+    documents without a source, null or dangling references count nowhere.
+    """
+    refs = raw.select(F.col("Eid").alias("citing_eid"), F.explode("citations").alias("cited_eid")).where(
+        F.col("cited_eid").isNotNull()
+    )
+    pairs = refs.groupBy("citing_eid", "cited_eid").agg(F.count(F.lit(1)).alias("n"))
+    resolved = join_lookup(pairs, document_sources(raw), "cited_eid").where(F.col("cited_source_id").isNotNull())
+    return resolved.groupBy(F.col("cited_source_id").alias("source_id")).agg(
+        F.sum("n").alias("citations"),
+        F.count_distinct("cited_eid").alias("cited_documents"),
+        F.count_distinct("citing_eid").alias("citing_documents"),
+    )
+
+
 def cited_source_titles(institution_docs: DataFrame, raw: DataFrame, sources: DataFrame) -> DataFrame:
     """Citations and distinct cited documents per (institution, cited source), with the source title.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from readership.functions import month_ordinal
 from readership.schemas import PLATFORM_USAGE_WIDE
 from readership.sources import month_window, scan_csv_infer, scan_month_range, scan_parquet_schema, sink_csv
 
@@ -131,3 +132,26 @@ def dataset_destinations(
 ) -> DataFrame:
     """Reads a dataset-definition CSV with inferred types and lists each dataset's destination."""
     return scan_csv_infer(spark, path, list(columns))
+
+
+def account_usage_trend(
+    facts: DataFrame,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    reasons: Sequence[str] = USAGE_REASONS,
+    platform: int = DEFAULT_PLATFORM,
+) -> DataFrame:
+    """Counted full-text accesses per account and month, with the month before and the change.
+
+    ``previous_fta`` is the account's figure for the calendar month before
+    (null when that month has no row), ``change`` the difference. Facts are
+    summed per (account, month) first, so the window over an account holds
+    at most one row per month of the window, whatever the account's volume.
+    """
+    kept = counted_facts(facts, as_of_year, reasons, platform)
+    monthly = kept.groupBy("account_id", "date_month").agg(F.sum("fta_count").alias("fta_count"))
+    ordinal = month_ordinal("date_month")
+    by_month = Window.partitionBy("account_id").orderBy("date_month")
+    previous = F.when(F.lag(ordinal).over(by_month) == ordinal - 1, F.lag("fta_count").over(by_month))
+    return monthly.withColumn("previous_fta", previous).withColumn(
+        "change", F.col("fta_count") - F.col("previous_fta")
+    )

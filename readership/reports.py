@@ -223,6 +223,11 @@ def cited_source_titles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def source_citation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Citations, cited and citing documents per cited source across the corpus."""
+    return citations.source_citation_counts(read_table(spark, root, "publications"))
+
+
 def document_sources_by_eid(spark: SparkSession, root: str) -> DataFrame:
     """Sources of a fixed list of document ids."""
     eids = [85000000000, 85000000009, 85000000018, 85000000027, 1]
@@ -282,6 +287,11 @@ def super_account_usage(spark: SparkSession, root: str) -> DataFrame:
     return usage.super_account_usage(read_table(spark, root, "usage_facts"), read_table(spark, root, "account_platforms"))
 
 
+def account_usage_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counted accesses per account with the previous month and the change, 2019-2023."""
+    return usage.account_usage_trend(read_table(spark, root, "usage_facts"))
+
+
 def wide_usage_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the wide platform-usage file read under its declared schema."""
     return usage.row_count(usage.read_platform_usage_wide(spark, f"{root.rstrip('/')}/platform_usage_wide.parquet"))

@@ -112,3 +112,20 @@ def test_super_account_usage_counts_accounts_under_each_parent(spark):
     )
     got = sorted(tuple(r) for r in usage.super_account_usage(facts, view).collect())
     assert got == [(10, 202001, 2, 12), (20, 202001, 1, 5)]
+
+
+def test_usage_trend_compares_with_the_calendar_month_before(spark):
+    # Made-up facts: account 1 in Dec 2019, Jan 2020 (two rows) and Mar 2020.
+    facts = spark.createDataFrame(
+        [(201912, 1, "i", "Author", 1, 4), (202001, 1, "i", "Author", 1, 5), (202001, 1, "j", "Author", 1, 1),
+         (202003, 1, "i", "Author", 1, 2), (202003, 2, "i", "Author", 1, None)],
+        "date_month int, account_id bigint, publisher_item_id string, entitlement_reason string, "
+        "report_platform_id int, fta_count bigint",
+    )
+    got = sorted(tuple(r) for r in usage.account_usage_trend(facts).collect())
+    assert got == [
+        (1, 201912, 4, None, None),
+        (1, 202001, 6, 4, 2),
+        (1, 202003, 2, None, None),
+        (2, 202003, None, None, None),
+    ]

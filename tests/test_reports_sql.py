@@ -46,6 +46,7 @@ SPLIT_JOIN_REPORTS = [
     "family_turnaways",
     "institution_turnaways",
     "institution_top_turnaways",
+    "source_citation_counts",
 ]
 
 
