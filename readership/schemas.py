@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -97,15 +96,3 @@ PLATFORM_USAGE_WIDE = StructType(
     ]
     + [StructField(m, DoubleType(), True) for m in MONTHS]
 )
-
-# Weekly dataset-definition file.
-DATASET_DEFINITIONS = StructType(
-    [
-        StructField("id", IntegerType(), True),
-        StructField("table_name", StringType(), True),
-        StructField("s3_destination", StringType(), True),
-        StructField("writes_to_db", BooleanType(), True),
-        StructField("writes_to_s3", BooleanType(), True),
-        StructField("file_format", StringType(), True),
-    ]
-)

@@ -110,3 +110,13 @@ def test_command_line_lists_and_runs_a_report(spark, sf001, tmp_path, capsys):
     target = str(tmp_path / "report")
     assert main(["monthly_downloads", sf001, target, "--format", "csv"]) == 0
     assert spark.read.csv(target, header=True).count() == downloads.monthly_downloads(read_table(spark, sf001, "usage_events")).count()
+
+
+def test_demand_report_written_as_csv_with_joined_month_list(spark, sf001, tmp_path):
+    report = demand.demand_report(read_table(spark, sf001, "title_report"))
+    target = str(tmp_path / "demand_csv")
+    demand.write_demand_report(report, target)
+    back = spark.read.csv(target, header=True)
+    assert back.count() == report.count()
+    assert back.where(F.col("Month_ta_List").contains(":")).count() > 0
+    assert demand.Month.parse("2023-08") == demand.Month(2023, 8)
