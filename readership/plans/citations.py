@@ -275,7 +275,8 @@ def source_citation_counts(raw: DataFrame) -> DataFrame:
     refs = raw.select(F.col("Eid").alias("citing_eid"), F.explode("citations").alias("cited_eid")).where(
         F.col("cited_eid").isNotNull()
     )
-    pairs = refs.groupBy("citing_eid", "cited_eid").agg(F.count(F.lit(1)).alias("n"))
+    # Stored once: the hot-key count and the lookup join both read the pairs.
+    pairs = materialize(refs.groupBy("citing_eid", "cited_eid").agg(F.count(F.lit(1)).alias("n")))
     resolved = join_lookup(pairs, document_sources(raw), "cited_eid").where(F.col("cited_source_id").isNotNull())
     return resolved.groupBy(F.col("cited_source_id").alias("source_id")).agg(
         F.sum("n").alias("citations"),

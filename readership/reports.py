@@ -152,10 +152,6 @@ def _institution_docs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _cited_sources(spark: SparkSession, root: str) -> DataFrame:
-    return citations.cited_sources(_institution_docs(spark, root), read_table(spark, root, "publications"))
-
-
 def curate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Curated documents."""
     return _curated(spark, root)
@@ -191,8 +187,13 @@ def institution_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cited_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Citations made by entitled institutions, with cited sources."""
-    return _cited_sources(spark, root)
+    """Citations made by entitled institutions, with cited sources.
+
+    The institution documents are stored once: the hot-key count and the
+    lookup join both read them.
+    """
+    inst = materialize(_institution_docs(spark, root))
+    return citations.cited_sources(inst, read_table(spark, root, "publications"))
 
 
 def publication_citation_report(spark: SparkSession, root: str) -> DataFrame:
