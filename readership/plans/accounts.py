@@ -81,8 +81,15 @@ def super_account_extract(view: DataFrame, super_account_id: int = 700001) -> Da
     return view.where(F.col("SUPER_ACCOUNT_ID") == F.lit(super_account_id).cast("decimal(38,0)"))
 
 
-def super_account_extract_job(spark: SparkSession, snapshot: str, target: str, super_account_id: int = 700001) -> DataFrame:
-    """Appends one super account's rows from a Parquet snapshot as one CSV file with a header, no marker."""
+def super_account_extract_job(
+    spark: SparkSession, snapshot: str, target: str, super_account_id: int = 700001, single_file: bool = False
+) -> DataFrame:
+    """Appends one super account's rows from a Parquet snapshot as CSV with a header, no marker.
+
+    One super account may own a large share of all rows, so the rows are
+    written by parallel tasks; ``single_file=True`` merges them into one
+    file written by one task, for accounts known to be small.
+    """
     rows = super_account_extract(spark.read.parquet(snapshot), super_account_id)
-    sink_csv(rows, target, header=True, mode="append", single_file=True, marker=False)
+    sink_csv(rows, target, header=True, mode="append", single_file=single_file, marker=False)
     return rows

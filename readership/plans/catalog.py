@@ -72,12 +72,14 @@ def clean_journal_families(
     return cleaned.where(~F.coalesce(excluded, F.lit(False)))
 
 
-def clean_journal_families_job(spark: SparkSession, source_csv: str, target: str) -> DataFrame:
-    """Reads the UTF-8 family CSV (header, all text) and appends one cleaned CSV file.
+def clean_journal_families_job(spark: SparkSession, source_csv: str, target: str, single_file: bool = True) -> DataFrame:
+    """Reads the UTF-8 family CSV (header, all text) and appends the cleaned rows as CSV.
 
-    The output folder gets a single part file with a header and no success marker.
+    The mapping is a reference table, so by default the output gets a single
+    part file (written by one task) with a header and no success marker;
+    ``single_file=False`` writes part files in parallel.
     """
     raw = scan_csv_header(spark, source_csv, sep=",", encoding="UTF-8")
     cleaned = clean_journal_families(raw)
-    sink_csv(cleaned, target, header=True, mode="append", single_file=True, marker=False)
+    sink_csv(cleaned, target, header=True, mode="append", single_file=single_file, marker=False)
     return cleaned

@@ -18,18 +18,20 @@ def parquet_to_csv(
     header: bool = True,
     mode: str = "append",
     marker: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Extracts rows by a condition (a key or an id list) into one CSV file.
+    """Extracts rows by a condition (a key or an id list) into CSV, one file by default.
 
     The condition and the column list reach the Parquet scan. The single part
-    file is written by one task, so use it for extracts, not whole tables.
+    file is written by one task, so keep it for extracts of bounded size (an
+    id list); ``single_file=False`` writes part files in parallel.
     """
     df = spark.read.parquet(source)
     if condition is not None:
         df = df.where(condition)
     if columns:
         df = df.select(*columns)
-    sink_csv(df, target, header=header, mode=mode, single_file=True, marker=marker)
+    sink_csv(df, target, header=header, mode=mode, single_file=single_file, marker=marker)
     return df
 
 

@@ -60,16 +60,18 @@ def monthly_usage_job(
     reasons: Sequence[str] = USAGE_REASONS,
     platform: int = DEFAULT_PLATFORM,
     mode: str = "errorifexists",
+    single_file: bool = False,
 ) -> DataFrame:
-    """Reads the 60 ``root/yyyyMM`` month folders and writes one CSV file with a header.
+    """Reads the 60 ``root/yyyyMM`` month folders and writes CSV with a header.
 
     A missing month folder fails the job. ``mode="overwrite"`` replaces
-    earlier output. The aggregation stays parallel; only the final write
-    runs as one task, so the single file suits report-sized results.
+    earlier output. Part files are written in parallel; ``single_file=True``
+    merges them into one file, written by one task after the parallel
+    aggregation, which suits report-sized results only.
     """
     facts = scan_month_range(spark, root, as_of_year)
     usage = monthly_usage(facts, as_of_year, reasons, platform)
-    sink_csv(usage, target, header=True, mode=mode, single_file=True, shuffle=True)
+    sink_csv(usage, target, header=True, mode=mode, single_file=single_file, shuffle=True)
     return usage
 
 
