@@ -144,10 +144,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def _parse_folder_date(name: str, date_format: str) -> date | None:
+    """The date a folder name spells in ``date_format``, exactly (``2024011`` is not ``yyyyMMdd``)."""
     try:
-        return datetime.strptime(name, date_format).date()
+        parsed = datetime.strptime(name, date_format)
     except ValueError:
         return None
+    return parsed.date() if parsed.strftime(date_format) == name else None
 
 
 # Java-style date patterns accepted for snapshot folder names.
