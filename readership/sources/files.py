@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from readership.schemas import all_strings
+from readership.sources.filesystem import child_folders, exists
 
 # Text options that keep fields exactly as stored: no outer-space trimming.
 _VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -136,13 +137,6 @@ def scan_month_range(spark: SparkSession, root: str, as_of_year: int, years: int
     return spark.read.parquet(*[f"{base}/{k}" for k in month_window(as_of_year, years)])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
-
-
 def _parse_folder_date(name: str, date_format: str) -> date | None:
     """The date a folder name spells in ``date_format``, exactly (``2024011`` is not ``yyyyMMdd``)."""
     try:
@@ -172,20 +166,16 @@ def latest_snapshot(
     ``FileNotFoundError`` when no candidate is complete.
     """
     py_format = SNAPSHOT_FORMATS.get(date_format, date_format)
-    fs, hroot, jvm = _hadoop_fs(spark, root)
     candidates = []
-    for status in fs.listStatus(hroot):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
+    for name, folder in child_folders(spark, root):
         if not name[:1].isdigit():
             continue
         parsed = _parse_folder_date(name, py_format)
         if parsed is not None and (not_before is None or parsed >= not_before):
-            candidates.append((parsed, status.getPath()))
+            candidates.append((parsed, folder))
     for _, folder in sorted(candidates, key=lambda c: c[0], reverse=True):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, marker)):
-            return folder.toString()
+        if exists(spark, folder, marker):
+            return folder
     raise FileNotFoundError(f"no complete snapshot folder ({date_format} with {marker}) under {root}")
 
 

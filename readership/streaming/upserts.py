@@ -16,13 +16,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "batch"
-
+from readership.sources.filesystem import exists
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+BATCH_COLUMN = "batch"
 
 
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
@@ -36,7 +32,7 @@ def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/{BATCH_COLUMN}={batch_id}"
-        if _committed(batch.sparkSession, folder):
+        if exists(batch.sparkSession, folder, "_SUCCESS"):
             return
         batch.write.mode("append").parquet(folder)
 
