@@ -95,6 +95,8 @@ def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
 # Rows a key must hold to take the broadcast path of ``join_lookup``, and the most keys that may.
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
+# Share of rows sampled to find hot keys; a key at the threshold appears about 10,000 times.
+HOT_KEY_SAMPLE = 0.01
 
 
 
@@ -145,18 +147,30 @@ def join_self_lookup(
     return join_lookup(links, targets, link_name)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, max_keys: int | None = None) -> DataFrame:
-    """The (at most ``max_keys``) keys of ``df`` holding at least ``min_rows`` rows each.
-
-    Counting uses map-side partial sums; the top-k step keeps ``max_keys``
-    rows per partition, so the result has a proven size bound. Defaults are
-    the module's ``HOT_KEY_ROWS`` and ``MAX_HOT_KEYS``.
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    min_rows: int | None = None,
+    max_keys: int | None = None,
+    fraction: float | None = None,
+) -> DataFrame:
+    """The (at most ``max_keys``) keys of ``df`` estimated to hold at least ``min_rows`` rows each.
+
+    Counts come from a Bernoulli sample of ``fraction`` of the rows, so the
+    step shuffles only the sample's keys, with map-side partial sums; a key
+    at the threshold is expected ``min_rows * fraction`` times in it. The
+    top-k step keeps ``max_keys`` rows per partition, so the result has a
+    proven size bound. Defaults are the module's ``HOT_KEY_ROWS``,
+    ``MAX_HOT_KEYS`` and ``HOT_KEY_SAMPLE``; ``fraction=1`` counts every row.
     """
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    fraction = HOT_KEY_SAMPLE if fraction is None else fraction
+    sampled = df if fraction >= 1 else df.sample(fraction=fraction, seed=17)
+    needed = max(1, int(min_rows * min(fraction, 1.0)))
+    counts = sampled.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return (
-        counts.where(F.col("_rows") >= min_rows)
+        counts.where(F.col("_rows") >= needed)
         .orderBy(F.col("_rows").desc(), F.col(key))
         .limit(max_keys)
         .select(key)
@@ -170,6 +184,7 @@ def join_lookup(
     how: str = "inner",
     min_rows: int | None = None,
     max_keys: int | None = None,
+    fraction: float | None = None,
 ) -> DataFrame:
     """Equi-join (inner or left) of a large table to a lookup with few rows per key, safe for hot keys.
 
@@ -181,9 +196,10 @@ def join_lookup(
     driver). Without any, this is the plain join. Otherwise rows of hot keys
     join a broadcast of just those keys' lookup rows, in place, and all other
     rows take the ordinary shuffle join. The result equals
-    ``big.join(lookup, key, how)``.
+    ``big.join(lookup, key, how)`` whichever keys the estimate picks: a
+    missed or extra key only changes the path its rows take.
     """
-    hot = [row[0] for row in hot_keys(big, key, min_rows, max_keys).collect()]
+    hot = [row[0] for row in hot_keys(big, key, min_rows, max_keys, fraction).collect()]
     if not hot:
         return big.join(lookup, on=key, how=how)
     is_hot = F.col(key).isin(hot)

@@ -56,5 +56,6 @@ def test_hot_key_path_matches_sql(spark, sf001, duck_small, monkeypatch, name):
 
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(relational, "MAX_HOT_KEYS", 50)
+    monkeypatch.setattr(relational, "HOT_KEY_SAMPLE", 1.0)
     df = getattr(reports, name)(spark, sf001)
     assert oracle.diff(df, duck_small, reference_sql.load(name)) is None
