@@ -8,6 +8,10 @@ Modules:
 * ``readership.plans`` - the reports themselves, as DataFrame-to-DataFrame functions.
 * ``readership.streaming`` - incremental versions of the event and demand jobs.
 * ``readership.reports`` - every report over a folder of Parquet tables.
+* ``readership.session`` - lineage cuts in the cluster's shared checkpoint folder.
+
+``python -m readership --list`` lists the reports; ``python -m readership
+REPORT TABLES TARGET`` runs one and writes it out.
 """
 
 __version__ = "0.1.0"
