@@ -180,9 +180,19 @@ def trailing_demand_job(
     as_of: Month = DEFAULT_AS_OF,
     horizons: Sequence[int] = DEFAULT_HORIZONS,
     null_value: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Reads headerless title report files and returns the trailing demand report."""
-    return demand_report(read_title_report(spark, report_paths, null_value), as_of, horizons)
+    """Reads headerless title report files and returns the trailing demand report.
+
+    Rows without a month key are left out; with ``strict=True`` the job
+    instead fails with the number of such rows (one counting pass first).
+    """
+    raw = read_title_report(spark, report_paths, null_value)
+    if strict:
+        rejected = title_report_rejects(raw).count()
+        if rejected:
+            raise ValueError(f"{rejected} title report rows have no month key")
+    return demand_report(raw, as_of, horizons)
 
 
 def title_report_to_parquet(

@@ -104,6 +104,14 @@ def test_tsv_job_equals_table_report(spark, sf001, tmp_path):
     assert from_table.exceptAll(from_files).count() == 0
 
 
+def test_strict_job_fails_on_rows_without_month_key(spark, golden, tmp_path):
+    path = str(tmp_path / "golden_tsv")
+    sink_csv(golden, path, header=False, sep="\t", null_value="\\N")
+    assert demand.trailing_demand_job(spark, path, null_value="\\N").count() == 3
+    with pytest.raises(ValueError, match="2 title report rows"):
+        demand.trailing_demand_job(spark, path, null_value="\\N", strict=True)
+
+
 def test_positional_read_fails_on_wrong_column_count(spark, tmp_path):
     path = tmp_path / "short.tsv"
     path.write_text("2023-08-01\t1\t10\n")
