@@ -56,3 +56,20 @@ def test_citation_lookup_reads_only_two_columns(spark, sf001):
     plan = _plan(reports.citation_links(spark, sf001))
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema" in line]
     assert "struct<Eid:bigint,source:struct<srcid:bigint>>" in schemas
+
+
+@pytest.mark.parametrize(
+    "name,shuffles",
+    [
+        ("download_events", 0),
+        ("account_extract", 0),
+        ("curate_documents", 0),
+        ("monthly_usage", 1),
+        ("demand_monthly_totals", 1),
+        ("trailing_demand", 2),
+        ("account_monthly_downloads", 2),
+    ],
+)
+def test_shuffle_count(spark, sf001, name, shuffles):
+    plan = _plan(getattr(reports, name)(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == shuffles
