@@ -51,7 +51,10 @@ def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> Counter:
 
 
 def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5) -> str | None:
-    """None when both sides hold the same rows, else a short report of the difference."""
+    """None when both sides have the same column names and rows, else a short report of the difference."""
+    names = [d[0] for d in con.sql(sql).description]
+    if names != df.columns:
+        return f"columns differ: spark {df.columns}, sql {names}"
     got, want = spark_rows(df), duckdb_rows(con, sql)
     if got == want:
         return None
