@@ -10,6 +10,7 @@ from readership.schemas import TITLE_REPORT_TEXT
 from readership.streaming.upserts import batch_writer, read_latest
 
 MONTHLY_KEYS = ["account_id", "issn", "date_month"]
+MONTHLY_TOTALS = "account_id int, issn string, date_month int, total_fta bigint, total_ta bigint"
 
 
 def title_report_stream(
@@ -59,4 +60,4 @@ def demand_monthly_stream(
 
 def read_demand_monthly(spark: SparkSession, target: str) -> DataFrame:
     """Current totals written by ``demand_monthly_stream``."""
-    return read_latest(spark, target, MONTHLY_KEYS).select(*MONTHLY_KEYS, "total_fta", "total_ta")
+    return read_latest(spark, target, MONTHLY_KEYS, MONTHLY_TOTALS).select(*MONTHLY_KEYS, "total_fta", "total_ta")

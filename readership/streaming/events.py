@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readership.plans.downloads import DEFAULT_RULES, DownloadRules, download_events, with_event_month
 from readership.schemas import USAGE_EVENT_COLUMNS, USAGE_EVENT_MONTHLY, USAGE_EVENT_TEXT
+from readership.sources.filesystem import exists
 from readership.streaming.upserts import batch_writer, read_latest
 
 AVAILABLE_NOW = {"availableNow": True}
+MONTHLY_DOWNLOADS = "date_month date, total bigint"
 
 
 def event_stream(
@@ -95,7 +97,7 @@ def monthly_downloads_stream(
 
 def read_monthly_downloads(spark: SparkSession, target: str) -> DataFrame:
     """Current running totals written by ``monthly_downloads_stream``."""
-    return read_latest(spark, target, ["date_month"]).select("date_month", "total")
+    return read_latest(spark, target, ["date_month"], MONTHLY_DOWNLOADS).select("date_month", "total")
 
 
 def usage_events_ingest_stream(
@@ -122,7 +124,9 @@ def usage_events_ingest_stream(
 
 
 def read_ingested_events(spark: SparkSession, target: str) -> DataFrame:
-    """The table written by ``usage_events_ingest_stream``, columns in file order."""
+    """The table written by ``usage_events_ingest_stream``, columns in file order (empty before any batch)."""
+    if not exists(spark, target):
+        return spark.createDataFrame([], USAGE_EVENT_MONTHLY)
     return spark.read.schema(USAGE_EVENT_MONTHLY).parquet(target).select(
         *USAGE_EVENT_COLUMNS, "date_month"
     )

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from readership.sources.filesystem import exists
 
@@ -39,11 +40,17 @@ def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(
+    spark: SparkSession, target: str, keys: Sequence[str], schema: StructType | str | None = None
+) -> DataFrame:
     """The current row of every key: the one written by the highest batch.
 
     Keys are compared null-safely, so a null key is a group of its own.
+    Before the first batch is written the result is empty, with ``schema``
+    (keys and values) when given.
     """
+    if schema is not None and not exists(spark, target):
+        return spark.createDataFrame([], schema)
     stored = spark.read.parquet(target)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COLUMN]
     latest = stored.groupBy(*keys).agg(
