@@ -20,6 +20,7 @@ from readership.functions import (
     parse_int,
     parse_report_date,
     remove_chars,
+    str_remove,
 )
 
 
@@ -115,3 +116,8 @@ def test_array_range_sum(spark):
     got = [r[0] for r in df.select(array_range_sum("a", 0, 6)).collect()]
     assert got == [7, 0]
     assert [r[0] for r in df.select(array_range_sum(F.col("a"), 0, 12)).collect()] == [27, 0]
+
+
+def test_str_remove_by_pattern(spark):
+    got = _values(spark, [("Platform  Name One",), (None,)], "s string", str_remove("s", r"\s"))
+    assert got == ["PlatformNameOne", None]
