@@ -6,10 +6,15 @@ import calendar
 import datetime
 import re
 
+import duckdb
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+import oracle
 from readership.functions import epoch_month_start, holds_token, month_key, parse_int, parse_report_date
+from readership.plans import demand
+from readership.plans import sql as reference_sql
+from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_TEXT
 
 # Characters that make report and event fields dirty: digits, signs, separators, spaces.
 DIRTY = st.text(alphabet="0123456789+-./: eE١x", max_size=14)
@@ -107,3 +112,52 @@ def test_token_list_matches_rule(spark, values):
 
     assert _spark_values(spark, values, holds_token("s", "PROD")) == [expected(v, "") for v in values]
     assert _spark_values(spark, values, holds_token("s", "PROD", strip="{}")) == [expected(v, "{}") for v in values]
+
+
+# --- whole reports on generated tables -------------------------------------------------
+
+TEXT_NUMBERS = st.sampled_from(["0", "1", " 2 ", "+5", "-3", "007", "1.5", "n/a", "", "2147483648", "12", None])
+DATE_TEXTS = st.sampled_from(
+    ["2023-08-01", "2023-03-01", "2022-08-15", "2020-09-30", "2023-11-01", "2019-01-01", "2018-12-01",
+     "202308", "2023-08", " 2023-07-01 ", "2023/08/01", "2023-8-1", "2023-02-30", "", None]
+)
+REPORT_ROWS = st.lists(
+    st.fixed_dictionaries(
+        {
+            "date_month": DATE_TEXTS,
+            "account_id": st.sampled_from(["1", " 1 ", "2", "+2", "bad", None]),
+            "report_platform_id": st.sampled_from(["1", "10", " 10 ", "x", None]),
+            "issn": st.sampled_from(["1234-5678", "12345678", "", None]),
+            "data_type": st.sampled_from(["Journal", "JOURNAL", "journal ", "Book", None]),
+            "access_method": st.sampled_from(["Regular", "regular", "TDM", None]),
+            "limit_exceeded": TEXT_NUMBERS,
+            "no_license": TEXT_NUMBERS,
+            "total_item_requests": TEXT_NUMBERS,
+        }
+    ),
+    min_size=1,
+    max_size=120,
+)
+
+
+def _report_frames(spark, rows):
+    full = [tuple(r.get(c, "0") for c in TITLE_REPORT_COLUMNS) for r in rows]
+    df = spark.createDataFrame(full, TITLE_REPORT_TEXT)
+    con = duckdb.connect()
+    con.register("title_report", df.toPandas())
+    return df, con
+
+
+@SETTINGS
+@given(REPORT_ROWS)
+def test_demand_reports_match_sql_on_generated_reports(spark, rows):
+    raw, con = _report_frames(spark, rows)
+    typed = demand.normalize_title_report(raw)
+    checks = {
+        "normalize_title_report": typed,
+        "demand_monthly_totals": demand.demand_monthly_totals(typed),
+        "trailing_demand": demand.demand_report(raw),
+        "title_report_rejects": demand.title_report_rejects(raw),
+    }
+    for name, df in checks.items():
+        assert oracle.diff(df, con, reference_sql.load(name)) is None, name
