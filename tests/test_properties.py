@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 
 import oracle
 from readership.functions import epoch_month_start, holds_token, month_key, parse_int, parse_report_date
-from readership.plans import demand
+from readership.plans import demand, downloads
 from readership.plans import sql as reference_sql
-from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_TEXT
+from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_TEXT, USAGE_EVENT_COLUMNS, USAGE_EVENT_TEXT
 
 # Characters that make report and event fields dirty: digits, signs, separators, spaces.
 DIRTY = st.text(alphabet="0123456789+-./: eE١x", max_size=14)
@@ -161,3 +161,39 @@ def test_demand_reports_match_sql_on_generated_reports(spark, rows):
     }
     for name, df in checks.items():
         assert oracle.diff(df, con, reference_sql.load(name)) is None, name
+
+
+EVENT_ROWS = st.lists(
+    st.fixed_dictionaries(
+        {
+            "timestamp": st.sampled_from(["1692145917.320", "1675209599", "1675209600", "-", "abc", "", None, "1548182596"]),
+            "pii": st.sampled_from(["S1", "S2", "", None]),
+            "primary_account_id": st.sampled_from(["900001", "1000000", "", None]),
+            "return_code": st.sampled_from(["200", "301", "404", "0301", " 404", "abc", None]),
+            "key_event": st.sampled_from(["ArticleURL", "MiamiImageURLdownloadPDF", "ArticleURLabstractView", None]),
+            "article_format": st.sampled_from(["pdf", "html", "PDF", "xml", None]),
+            "object": st.sampled_from(["ArticleURL", "MiamiImageURL", "Other", None]),
+            "activity": st.sampled_from(["requestPDF", "chapterView", "abstractView", None]),
+        }
+    ),
+    min_size=1,
+    max_size=120,
+)
+
+
+@SETTINGS
+@given(EVENT_ROWS)
+def test_download_reports_match_sql_on_generated_events(spark, rows):
+    full = [tuple(r.get(c, "x") for c in USAGE_EVENT_COLUMNS) for r in rows]
+    events = spark.createDataFrame(full, USAGE_EVENT_TEXT)
+    con = duckdb.connect()
+    con.register("usage_events", events.toPandas())
+    checks = {
+        "download_events": downloads.download_events(events),
+        "monthly_downloads": downloads.monthly_downloads(events),
+        "download_rule_audit": downloads.download_rule_audit(events),
+        "account_monthly_downloads": downloads.account_monthly_downloads(events),
+        "usage_events_distinct": downloads.usage_events_distinct(events),
+    }
+    for name, df in checks.items():
+        assert oracle.diff(df, con, reference_sql.load(name)) is None, name
