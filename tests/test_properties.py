@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 import oracle
 from readership.functions import epoch_month_start, holds_token, month_key, parse_int, parse_report_date
-from readership.plans import demand, downloads
+from readership.plans import citations, demand, downloads
 from readership.plans import sql as reference_sql
 from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_TEXT, USAGE_EVENT_COLUMNS, USAGE_EVENT_TEXT
 
@@ -197,3 +197,72 @@ def test_download_reports_match_sql_on_generated_events(spark, rows):
     }
     for name, df in checks.items():
         assert oracle.diff(df, con, reference_sql.load(name)) is None, name
+
+
+PUBLICATION_SCHEMA = (
+    "Eid bigint, PII string, pub_year string, openaccess string, "
+    "source struct<srcid:bigint,publishername:string,type:string>, "
+    "Af array<struct<afid:bigint,affiliation_country:string>>, citations array<bigint>"
+)
+AFFILIATION_ELEMENT = st.one_of(
+    st.none(),
+    st.tuples(st.sampled_from([101, 102, 103, None]), st.sampled_from(["US", "us", "FR", None])),
+)
+PUBLICATION = st.fixed_dictionaries(
+    {
+        "PII": st.sampled_from(["P1", None]),
+        "pub_year": st.sampled_from(["2021", "2021 ", "2020", "", None, "x"]),
+        "openaccess": st.sampled_from(["None", "Full", "Repository", "full", None]),
+        "source": st.one_of(st.none(), st.tuples(st.sampled_from([1, 2, None]), st.just("Pub"), st.just("J"))),
+        "Af": st.one_of(st.none(), st.lists(AFFILIATION_ELEMENT, max_size=4)),
+        "citations": st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(1, 25)), max_size=6)),
+    }
+)
+# Made-up entitlement tables: customers, their product lists and their affiliations.
+AFFILIATIONS_ROWS = [
+    ("H1", "C1", "101", "a"), ("H1", "C1", "102", "b"), ("H2", "C2", "101", "c"),
+    ("", "C3", "103", "d"), ("H3", "C3", " 102", "e"), ("H1", "C1", "101", "a"),
+]
+ACCOUNT_PRODUCTS = st.sampled_from(["x,citedb", "CITEDB", "x, citedb", None, ""])
+
+
+@SETTINGS
+@given(st.lists(PUBLICATION, min_size=1, max_size=20), st.lists(ACCOUNT_PRODUCTS, min_size=3, max_size=3))
+def test_citation_reports_match_sql_on_generated_corpus(spark, docs, products):
+    rows = [
+        (i + 1, d["PII"], d["pub_year"], d["openaccess"], d["source"], d["Af"], d["citations"])
+        for i, d in enumerate(docs)
+    ]
+    raw = spark.createDataFrame(rows, PUBLICATION_SCHEMA)
+    affiliations = spark.createDataFrame(AFFILIATIONS_ROWS, "sis_hq string, customer_id string, affil_id string, affil_name string")
+    accounts = spark.createDataFrame(
+        [(f"a{i}", "n", "H", f"C{i + 1}", "s", "c", "st", "d", p) for i, p in enumerate(products)],
+        "account_id string, account_name string, sis_hq string, customer_id string, sector string, "
+        "country string, status string, created_on string, products string",
+    )
+    supers = spark.createDataFrame(
+        [("C2", "n", "c", "{CITEDB,y}", "1"), ("C3", "n", "c", "citedb", "1")],
+        "customer_id string, customer_name string, country string, products string, hierarchy_level string",
+    )
+    con = duckdb.connect()
+    for name, df in [("publications", raw), ("affiliations", affiliations), ("accounts", accounts), ("super_accounts", supers)]:
+        con.register(name, df.toArrow())
+
+    curated = citations.curate_documents(raw)
+    inst = citations.institution_documents(curated, affiliations, accounts, supers)
+    checks = {
+        "curate_documents": curated,
+        "documents_by_affiliation": citations.documents_by_affiliation(curated, 2021, ["101", "103"]),
+        "entitled_customers": citations.entitled_customers(accounts, supers),
+        "entitled_affiliations": citations.entitled_affiliations(affiliations, accounts, supers),
+        "institution_documents": inst,
+        "cited_sources": citations.cited_sources(inst, raw),
+        "publication_citation_report": citations.publication_citation_report(inst, raw),
+        "citation_links": citations.citation_links(raw),
+        "source_citation_counts": citations.source_citation_counts(raw),
+    }
+    for name, df in checks.items():
+        sql = reference_sql.load(name)
+        if name == "documents_by_affiliation":
+            sql = sql.replace("'60000001', '60000007', '60100003', '60100004'", "'101', '103'")
+        assert oracle.diff(df, con, sql) is None, name
