@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime
 import re
+from decimal import Decimal
 
 import duckdb
 from hypothesis import HealthCheck, given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 import oracle
 from readership.functions import epoch_month_start, holds_token, month_key, parse_int, parse_report_date
-from readership.plans import citations, demand, downloads
+from readership.plans import citations, demand, downloads, reach, usage
 from readership.plans import sql as reference_sql
 from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_TEXT, USAGE_EVENT_COLUMNS, USAGE_EVENT_TEXT
 
@@ -266,3 +267,65 @@ def test_citation_reports_match_sql_on_generated_corpus(spark, docs, products):
         if name == "documents_by_affiliation":
             sql = sql.replace("'60000001', '60000007', '60100003', '60100004'", "'101', '103'")
         assert oracle.diff(df, con, sql) is None, name
+
+
+FACT_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from([201812, 201901, 201902, 201904, 202312, 202401]),
+        st.sampled_from([1, 2, 3, 900001]),
+        st.sampled_from(["i1", "i2", ""]),
+        st.sampled_from(["Author", "author", "Subscription", "", None, "Other"]),
+        st.sampled_from([1, 2, None]),
+        st.sampled_from([0, 1, 5, None]),
+    ),
+    min_size=1,
+    max_size=80,
+)
+READ_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from([1, 2, 3, 900001, None]),
+        st.sampled_from(["DE", "de", " DE", "FR", None]),
+        st.sampled_from(["all", "all_notoa", "fc", "fc_notoa", "ALL", None]),
+    ),
+    min_size=1,
+    max_size=80,
+)
+# Made-up account map and account view: institutions, padded and invalid ids, two parents for account 1.
+ACCOUNT_MAP = [
+    ("1", "n", "-866", "C1", "s", "c", "active", "d", "p"), (" 2", "n", " -866 ", "C2", "s", "c", "active", "d", "p"),
+    ("3", "n", "x", "C3", "s", "c", "active", "d", "p"), ("900001", "n", "7", "C4", "s", "c", "active", "d", "p"),
+    ("1", "n", "-866", "C1", "s", "c", "active", "d", "p"),
+]
+
+
+@SETTINGS
+@given(FACT_ROWS, READ_ROWS)
+def test_usage_and_reach_reports_match_sql_on_generated_tables(spark, facts_rows, read_rows):
+    facts = spark.createDataFrame(
+        facts_rows,
+        "date_month int, account_id bigint, publisher_item_id string, entitlement_reason string, "
+        "report_platform_id int, fta_count bigint",
+    )
+    reads = spark.createDataFrame(read_rows, "account_id bigint, reading_countries string, content string")
+    accounts = spark.createDataFrame(
+        ACCOUNT_MAP,
+        "account_id string, account_name string, sis_hq string, customer_id string, sector string, "
+        "country string, status string, created_on string, products string",
+    )
+    view = spark.createDataFrame(
+        [(Decimal(1), Decimal(10)), (Decimal(1), Decimal(20)), (Decimal(2), Decimal(10)), (Decimal(3), None)],
+        "ACCOUNT_ID decimal(38,0), SUPER_ACCOUNT_ID decimal(38,0)",
+    )
+    con = duckdb.connect()
+    for name, df in [("usage_facts", facts), ("country_reads", reads), ("accounts", accounts), ("account_platforms", view)]:
+        con.register(name, df.toArrow())
+    checks = {
+        "monthly_usage": usage.monthly_usage(facts),
+        "usage_reason_audit": usage.usage_reason_audit(facts),
+        "super_account_usage": usage.super_account_usage(facts, view),
+        "account_usage_trend": usage.account_usage_trend(facts),
+        "country_reach": reach.country_reach(reads, accounts),
+        "country_reach_all": reach.country_reach_all(reads, accounts),
+    }
+    for name, df in checks.items():
+        assert oracle.diff(df, con, reference_sql.load(name)) is None, name
