@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 import oracle
 from readership.functions import epoch_month_start, holds_token, month_key, parse_int, parse_report_date
-from readership.plans import citations, demand, downloads, reach, usage
+from readership.plans import catalog, citations, demand, downloads, reach, usage
 from readership.plans import sql as reference_sql
 from readership.schemas import TITLE_REPORT_COLUMNS, TITLE_REPORT_TEXT, USAGE_EVENT_COLUMNS, USAGE_EVENT_TEXT
 
@@ -329,3 +329,48 @@ def test_usage_and_reach_reports_match_sql_on_generated_tables(spark, facts_rows
     }
     for name, df in checks.items():
         assert oracle.diff(df, con, reference_sql.load(name)) is None, name
+
+
+ISSN_LISTS = st.one_of(st.none(), st.lists(st.sampled_from(["1111-1111", "2222-222X", None]), max_size=3))
+SOURCE_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["T1", "T2", "t1", None]),
+        ISSN_LISTS,
+        ISSN_LISTS,
+        st.one_of(st.none(), st.lists(st.sampled_from([10, 20, None]), max_size=2)),
+    ),
+    min_size=1,
+    max_size=15,
+)
+FAMILY_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["Title"]),
+        st.sampled_from(["Clinics", "clinics", " Seminars", "Seminars", "Annals", "Atlas", None]),
+        st.sampled_from(["2190-4417", "21904417", "1234-5678", None, "1187-302x"]),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(SOURCE_ROWS, FAMILY_ROWS)
+def test_catalogue_reports_match_sql_on_generated_tables(spark, source_rows, family_rows):
+    sources = spark.createDataFrame(
+        [(i + 1, *row) for i, row in enumerate(source_rows)],
+        "id bigint, sourcetitle string, issn array<string>, eissn array<string>, asjc array<int>",
+    )
+    families = spark.createDataFrame(
+        [(f"P{i}", *row) for i, row in enumerate(family_rows)],
+        "Product_ID string, Title string, PL3 string, issn string",
+    )
+    con = duckdb.connect()
+    con.register("serial_sources", sources.toArrow())
+    con.register("journal_families", families.toArrow())
+    checks = {
+        "issn_title_lookup": catalog.issn_title_lookup(sources),
+        "flatten_sources": catalog.flatten_sources(sources),
+        "clean_journal_families": catalog.clean_journal_families(families),
+    }
+    for name, df in checks.items():
+        assert oracle.diff(df, con, reference_sql.load(name)) is None, name
