@@ -118,9 +118,14 @@ def entitled_customers(accounts: DataFrame, super_accounts: DataFrame, product:
 def entitled_affiliations(
     affiliations: DataFrame, accounts: DataFrame, super_accounts: DataFrame, product: str = DEFAULT_PRODUCT
 ) -> DataFrame:
-    """Affiliations of entitled customers; a customer entitled twice gives its rows twice."""
+    """Affiliations of entitled customers; a customer entitled twice gives its rows twice.
+
+    The customer list repeats a customer once per qualifying account row, so
+    a large customer is a hot key on that side; ``join_lookup`` pairs its
+    repeats with a broadcast of its few affiliation rows.
+    """
     customers = entitled_customers(accounts, super_accounts, product)
-    return affiliations.join(customers, on="customer_id", how="inner").select(
+    return join_lookup(customers, affiliations, "customer_id").select(
         "sis_hq", "customer_id", "affil_id", "affil_name"
     )
 

@@ -42,6 +42,7 @@ SPLIT_JOIN_REPORTS = [
     "cited_sources",
     "citation_links",
     "institution_documents",
+    "entitled_affiliations",
     "trailing_demand_titles",
     "family_turnaways",
     "institution_turnaways",
