@@ -33,6 +33,10 @@ class Month:
     year: int
     month: int
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.month <= 12:
+            raise ValueError(f"month must be 1 to 12, got {self.month}")
+
     @classmethod
     def parse(cls, text: str) -> "Month":
         """``"2023-08"`` to ``Month(2023, 8)``."""
@@ -125,6 +129,8 @@ def demand_monthly_totals(
 
 
 def _horizon_sums(offset: Column, value: Column, horizons: Sequence[int]) -> list[Column]:
+    if len(set(horizons)) != len(horizons) or any(h < 0 for h in horizons):
+        raise ValueError(f"horizons must be distinct and not negative, got {list(horizons)}")
     zero = F.lit(0).cast("long")
     return [
         F.sum(F.when(F.abs(offset) <= h, value).otherwise(zero)).alias(f"m{h}") for h in horizons

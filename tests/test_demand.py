@@ -153,3 +153,10 @@ def test_turnaway_share(spark):
     )
     got = {(r.account_id, r.issn): (r.requests, r.turnaways, r.share) for r in demand.turnaway_share(monthly).collect()}
     assert got == {(1, "A"): (30, 10, 0.25), (2, "B"): (0, 0, None)}
+
+
+def test_demand_parameters_are_checked(golden):
+    with pytest.raises(ValueError):
+        demand.Month(2023, 13)
+    with pytest.raises(ValueError):
+        demand.demand_report(golden, horizons=(6, 6))
