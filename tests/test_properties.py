@@ -159,6 +159,8 @@ def test_demand_reports_match_sql_on_generated_reports(spark, rows):
         "demand_monthly_totals": demand.demand_monthly_totals(typed),
         "trailing_demand": demand.demand_report(raw),
         "title_report_rejects": demand.title_report_rejects(raw),
+        "turnaway_horizons": demand.turnaway_horizons(typed, demand.Month(2021, 12), (3, 18)),
+        "turnaway_share": demand.turnaway_share(demand.demand_monthly_totals(typed)),
     }
     for name, df in checks.items():
         assert oracle.diff(df, con, reference_sql.load(name)) is None, name
