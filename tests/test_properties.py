@@ -261,12 +261,14 @@ def test_citation_reports_match_sql_on_generated_corpus(spark, docs, products):
         "institution_documents": inst,
         "cited_sources": citations.cited_sources(inst, raw),
         "publication_citation_report": citations.publication_citation_report(inst, raw),
+        "source_year_report": citations.source_year_report(citations.publication_citation_report(inst, raw), raw),
+        "documents_matching_affiliations": citations.documents_matching_affiliations(curated, 2021, ["101", "103"]),
         "citation_links": citations.citation_links(raw),
         "source_citation_counts": citations.source_citation_counts(raw),
     }
     for name, df in checks.items():
         sql = reference_sql.load(name)
-        if name == "documents_by_affiliation":
+        if name in ("documents_by_affiliation", "documents_matching_affiliations"):
             sql = sql.replace("'60000001', '60000007', '60100003', '60100004'", "'101', '103'")
         assert oracle.diff(df, con, sql) is None, name
 
