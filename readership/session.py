@@ -1,29 +1,50 @@
-"""Session-level helpers: lineage cuts in the cluster's shared checkpoint folder."""
+"""Session-level helpers: intermediates stored in the cluster's shared folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
+from functools import cache
 
+from pyspark.sql import DataFrame, SparkSession
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The shared checkpoint folder of ``df``'s session, if the cluster names one."""
-    sc = df.sparkSession.sparkContext
-    return sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)
+SHARED_FOLDER = "spark.checkpoint.dir"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and returns a copy stored in the shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which driver and executors share.
 
-    Use it where one intermediate feeds several branches of a plan that
-    Spark would otherwise recompute, and to cut long lineages so a lost
-    executor does not replay them. The copy is written with ``checkpoint``
-    to the folder named by ``spark.checkpoint.dir``, never to machine-local
-    storage. Without such a folder ``df`` is returned unchanged.
+    Where it is unset, a session that runs in one process on this machine gets
+    a temporary folder; on a cluster no local folder would do, so that is an
+    error.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = spark.conf.get(SHARED_FOLDER, None)
+    if not folder:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {SHARED_FOLDER} to a folder that the driver and all executors share")
+        folder = _local_folder()
+    return folder.rstrip("/")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="readership-")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that does not exist yet, inside the shared folder."""
+    return f"{shared_folder(spark)}/readership-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Computes ``df`` once and returns it as read back from Parquet in the shared folder.
+
+    Use it where one intermediate feeds several branches of a plan that Spark
+    would otherwise recompute, and to cut long lineages so a lost executor does
+    not replay them. Readers of the copy fetch only the columns they need.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
