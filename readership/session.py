@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +43,15 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
 
     Use it where one intermediate feeds several branches of a plan that Spark
     would otherwise recompute, and to cut long lineages so a lost executor does
-    not replay them. Readers of the copy fetch only the columns they need.
+    not replay them. Readers of the copy fetch only the columns they need. The
+    shuffle files behind it are dropped once it is written.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
