@@ -34,12 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readership.llm.windows import window_hashes
+from readership.session import materialize
 
 LENGTH = 50  # bytes of a string that counts as repeated
-GRAM = 24  # bytes of the strings that anchors are chosen from
+GRAM = 20  # bytes of the strings that anchors are chosen from
 SPREAD = LENGTH - GRAM + 1  # strings to choose from, and the most starts in one stretch
-SCAN_BYTES = 2_000_000
-INDEX_ROWS = 20_000  # distinct stretches per index
+BASE_STEP = 0x5851F42D4C957F2D  # sets the anchors of neighbouring texts apart
+SCAN_BYTES = 1_000_000
+INDEX_ROWS = 4_000  # stretches per index; small ones stay in the processor's cache
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,12 +67,21 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return number, least[heads].view(np.int64), heads - (ends[number] - np.diff(ends, prepend=0)[number]), counts
 
 
-def _ranks(*keys: np.ndarray) -> np.ndarray:
-    """Dense ranks of tuples of ranks, in order."""
-    key = keys[0].astype(np.uint64)
+def _joined(*keys: np.ndarray) -> np.ndarray:
+    """One number for each tuple of ranks, in the tuples' order."""
+    key, size = keys[0], int(keys[0].max()) + 1
     for k in keys[1:]:
-        key = key * np.uint64(int(k.max()) + 1) + k.astype(np.uint64)
-    return np.unique(key, return_inverse=True)[1].reshape(keys[0].shape)
+        n = int(k.max()) + 1
+        if size * n >= 1 << 63:
+            key = _ranks(key)
+            size = int(key.max()) + 1
+        key, size = key * n + k, size * n
+    return key
+
+
+def _ranks(key: np.ndarray) -> np.ndarray:
+    """The place of each number among the distinct ones."""
+    return np.unique(key, return_inverse=True)[1].reshape(key.shape)
 
 
 class RunLengthIndex:
@@ -87,19 +98,20 @@ class RunLengthIndex:
         def shifted(ranks: np.ndarray, by: int) -> np.ndarray:
             return np.pad(ranks[:, by:], ((0, 0), (0, min(by, width))))[:, :width]
 
-        seven = sum(self.codes[:, i : i + width].astype(np.uint64) << np.uint64(9 * (6 - i)) for i in range(7))
-        ranks = _ranks(seven)
-        ranks = _ranks(ranks, shifted(ranks, 7))
-        ranks = _ranks(ranks, shifted(ranks, 14))
-        context = ranks.astype(np.uint64) * np.uint64(int(ranks.max()) + 1) + shifted(ranks, LENGTH - 28).astype(np.uint64)
+        seven = _ranks(sum(self.codes[:, i : i + width].astype(np.int64) << 9 * (6 - i) for i in range(7)))
+        part = _ranks(_joined(seven, shifted(seven, 7), shifted(seven, 14)))  # of 21 bytes
+        middle = shifted(part, 21)
+        context = _joined(part, middle, shifted(part, LENGTH - 21))
         order = np.argsort(context, axis=None)
         self.size = len(order)
-        context, ranks, rest = context.reshape(-1)[order], ranks.reshape(-1)[order], shifted(ranks, LENGTH - 29).reshape(-1)[order]
+        context = context.reshape(-1)[order]
+        but_last = _joined(part, middle, shifted(part, LENGTH - 22)).reshape(-1)[order]
 
         # Contexts, and where those that agree in all bytes but the last begin and end.
         self.contexts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        shorter = np.flatnonzero(np.r_[True, (ranks[1:] != ranks[:-1]) | (rest[1:] != rest[:-1])])
-        self.shorter = np.r_[shorter, self.size]
+        shorter = np.flatnonzero(np.r_[True, but_last[1:] != but_last[:-1]])
+        sizes = np.diff(np.r_[shorter, self.size])
+        self.begins, self.ends = np.repeat(shorter, sizes), np.repeat(shorter + sizes, sizes)
         self.first_docs = np.minimum.reduceat(np.repeat(docs, width)[order], self.contexts)
 
         # The transform: the byte before each context, as runs ordered by byte, with the number of equal bytes before.
@@ -131,8 +143,7 @@ class RunLengthIndex:
             rows, low, high = rows[going], low[going], high[going]
             at = self.lengths[rows] - 1 - matched
             if matched >= LENGTH:
-                low = self.shorter[np.searchsorted(self.shorter, low, side="right") - 1]
-                high = self.shorter[np.searchsorted(self.shorter, high)]
+                low, high = self.begins[low], self.ends[low]
             byte = self.codes[rows, at].astype(np.int64)
             low, high = self.step(byte, low), self.step(byte, high)
             if matched >= LENGTH - 1:
@@ -142,21 +153,19 @@ class RunLengthIndex:
 
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct anchors of each document."""
-    for ids, texts in _text_groups(batches):
-        number, anchor, _, _ = stretches(texts)
-        order = np.lexsort((anchor, number))
-        number, anchor = number[order], anchor[order]
-        new = np.r_[True, (number[1:] != number[:-1]) | (anchor[1:] != anchor[:-1])][: len(number)]
-        yield pd.DataFrame({"anchor": anchor[new], "doc_id": ids[number[new]]})
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy()
+        for at, texts in _text_groups(batch["text"]):
+            number, anchor, _, _ = stretches(texts)
+            yield pd.DataFrame({"anchor": anchor, "doc_id": ids[at + number]}).drop_duplicates()
 
 
-def _text_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    for batch in batches:
-        ids, texts = batch["doc_id"].to_numpy(), [(t or "").encode() for t in batch["text"]]
-        group = np.cumsum([len(t) for t in texts]) // SCAN_BYTES
-        for g in np.unique(group):
-            at = np.flatnonzero(group == g)
-            yield ids[at], texts[at[0] : at[-1] + 1]
+def _text_groups(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts in runs of about ``SCAN_BYTES``, each with the place of its first."""
+    raw = [(t or "").encode() for t in texts]
+    group = np.cumsum([len(t) for t in raw]) // SCAN_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(raw)]
+    yield from ((a, raw[a:b]) for a, b in zip(edges, edges[1:]))
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,13 +188,16 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches of each document at its shared anchors."""
     for batch in batches:
-        for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"]):
-            raw = text.encode()
-            _, anchor, starts, counts = stretches([raw])
-            kept = np.isin(anchor, anchors)
-            starts, counts = starts[kept], counts[kept]
-            cut = [raw[a:b] for a, b in zip(starts.tolist(), (starts + counts + LENGTH - 1).tolist())]
-            yield pd.DataFrame({"anchor": anchor[kept], "doc_id": doc_id, "start": starts, "bytes": cut})
+        for at, texts in _text_groups(batch["text"]):
+            wanted = batch["anchors"].iloc[at : at + len(texts)]
+            owner = np.repeat(np.arange(len(texts)), [len(a) for a in wanted])
+            number, anchor, starts, counts = stretches(texts)
+            # An anchor wanted by another text of the group may slip through; its stretch then matches nothing.
+            kept = np.isin(anchor ^ number * BASE_STEP, np.concatenate(wanted.to_list()) ^ owner * BASE_STEP)
+            number, starts, ends = number[kept], starts[kept], starts[kept] + counts[kept] + LENGTH - 1
+            cut = [texts[i][a:b] for i, a, b in zip(number.tolist(), starts.tolist(), ends.tolist())]
+            ids = batch["doc_id"].to_numpy()[at + number]
+            yield pd.DataFrame({"anchor": anchor[kept], "doc_id": ids, "start": starts, "bytes": cut})
 
 
 def mark(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -249,8 +261,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     anchors = docs.mapInPandas(_anchors, "anchor long, doc_id long").repartition("anchor").sortWithinPartitions("anchor")
     shared = anchors.mapInPandas(_shared, "anchor long, doc_id long").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    shared = materialize(shared, "shared-anchors")
     cut = docs.join(shared, "doc_id").mapInPandas(_cut_out, "anchor long, doc_id long, start long, bytes binary")
     met = cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     spans = met.mapInPandas(_mark_repeats, "doc_id long, start long, end long")
     marks = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    marks = materialize(marks, "repeated-spans")
     return docs.join(marks, "doc_id", "left").mapInPandas(_remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
