@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 # Fragments remembered per task; beyond it the table starts anew. It bounds memory, not results.
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_FRAGMENTS = 250_000
 
 # White space that the pre-tokenizer's \s matches: single bytes, and code points of longer characters.
 ASCII_SPACE = [9, 10, 11, 12, 13, 32]

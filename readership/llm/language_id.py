@@ -36,7 +36,7 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 LONGEST_PIECE = 12  # characters, the start sign included
-REMEMBERED_WORDS = 400_000  # scores kept per task; beyond it they are worked out anew
+REMEMBERED_WORDS = 250_000  # scores kept per task; beyond it they are worked out anew
 SCORED_TOGETHER = 20_000  # words
 
 
