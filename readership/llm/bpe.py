@@ -4,9 +4,9 @@ A BPE merge can only join two bytes that stand side by side inside some token.
 Where two neighbouring bytes of a text never do so in any token of the
 vocabulary, every encoding has a token boundary, so the text can be cut there
 and the fragments encoded on their own. Most fragments are words that come
-again and again; each distinct one is encoded once per task and looked up
-afterwards, which makes encoding several times faster than feeding whole texts
-to the tokenizer, with identical ids.
+again and again; each distinct one is encoded once and its ids are copied to every place
+it stands in, which is faster than feeding whole texts to the tokenizer, with
+identical ids. Fragments of a group of texts are told apart by 64-bit hashes.
 
 Defined results: a null or empty text has no ids and decodes to the empty
 string; a fragment without any certain cut, however long, is encoded whole.
@@ -18,7 +18,7 @@ import json
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,10 +26,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from readership.llm.windows import span_hashes
+
 ID_TYPE = np.dtype("<u4")
 
 # Fragments remembered per task; beyond it the table starts anew. It bounds memory, not results.
-REMEMBERED_FRAGMENTS = 250_000
+REMEMBERED_FRAGMENTS = 600_000
+
+GROUP_BYTES = 2_000_000  # texts encoded together
 
 # White space that the pre-tokenizer's \s matches: single bytes, and code points of longer characters.
 ASCII_SPACE = [9, 10, 11, 12, 13, 32]
@@ -80,35 +84,59 @@ class ForcedBoundaryCodec:
         cut[:, 0x80:0xC0] = False
         return cut
 
-    def fragments(self, text: bytes) -> list[bytes]:
-        """``text`` cut at every certain boundary."""
-        raw = np.frombuffer(text, dtype=np.uint8)
+    def cuts(self, raw: np.ndarray) -> np.ndarray:
+        """The certain boundaries inside some bytes of text, each by the byte after it."""
         cuts = np.flatnonzero(self._cut_between[raw[:-1], raw[1:]]) + 1
         before = raw[cuts - 1]
         if before.size and before.max() >= 0x80:
             cuts = cuts[~_ENDS_WIDE_SPACE[raw[cuts - 2], before]]
-        ends = cuts.tolist()
-        return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)])]
+        return cuts
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        out = []
-        for group in batched(texts, 64):
-            parts = [self.fragments(text.encode()) if text else [] for text in group]
-            found = [list(map(self._known.get, p)) for p in parts]
-            new = {p for ps, fs in zip(parts, found) if None in fs for p, f in zip(ps, fs) if f is None}
-            if new:
-                learnt = self._encode_fragments(new)
-                found = [[f or learnt[p] for p, f in zip(ps, fs)] if None in fs else fs for ps, fs in zip(parts, found)]
-                if len(self._known) > REMEMBERED_FRAGMENTS:
-                    self._known.clear()
-                self._known.update(learnt)
-            out.extend(map(b"".join, found))
-        return out
-
-    def _encode_fragments(self, fragments: set[bytes]) -> dict[bytes, bytes]:
-        encodings = self._tokenizer.encode_batch_fast([p.decode() for p in fragments], add_special_tokens=False)
-        return {p: array("I", e.ids).tobytes() for p, e in zip(fragments, encodings)}
+        out, group, size = [], [], 0
+        for text in texts:
+            group.append((text or "").encode())
+            size += len(group[-1])
+            if size >= GROUP_BYTES:
+                out += self._encode_group(group)
+                group, size = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, texts: list[bytes]) -> list[bytes]:
+        """Encodes the distinct fragments of some texts and lays their ids out in the texts' order."""
+        joined = b"".join(texts)
+        if not joined:
+            return [b""] * len(texts)
+        raw = np.frombuffer(joined, dtype=np.uint8)
+        text_ends = np.cumsum([len(t) for t in texts])
+        edge = np.zeros(len(raw) + 1, dtype=bool)
+        edge[self.cuts(raw)] = edge[text_ends] = edge[0] = True
+        edges = np.flatnonzero(edge)
+        starts, ends = edges[:-1], edges[1:]
+        _, first, which = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
+        found = self._encode_fragments([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        ids = np.frombuffer(b"".join(found), dtype=ID_TYPE)
+        lengths = np.array([len(f) for f in found]) // ID_TYPE.itemsize
+        offsets = np.cumsum(lengths) - lengths
+        after = np.cumsum(lengths[which])  # ids up to the end of each fragment
+        places = np.repeat(offsets[which] - after + lengths[which], lengths[which]) + np.arange(after[-1])
+        laid = ids[places].tobytes()
+        stops = np.r_[0, after][np.searchsorted(edges, np.r_[0, text_ends])] * ID_TYPE.itemsize
+        return [laid[a:b] for a, b in pairwise(stops.tolist())]
+
+    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, fragments))
+        new = [f for f, ids in zip(fragments, found) if ids is None]
+        if new:
+            encodings = self._tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
+            learnt = [array("I", e.ids).tobytes() for e in encodings]
+            if len(self._known) + len(new) > REMEMBERED_FRAGMENTS:
+                self._known.clear()
+            self._known.update(zip(new, learnt))
+            rest = iter(learnt)
+            found = [next(rest) if ids is None else ids for ids in found]
+        return found
 
     def decode(self, ids: bytes) -> str:
         """The text of ids stored as by ``encode``; broken byte sequences become U+FFFD."""

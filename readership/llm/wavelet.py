@@ -132,8 +132,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         end = np.array([end_id], dtype=ID_TYPE)
         doc_ids, found, size = [], [], 0
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                some = batch.iloc[start : start + 64]
+            for start in range(0, len(batch), 1024):
+                some = batch.iloc[start : start + 1024]
                 for doc_id, ids in zip(some["doc_id"].tolist(), bpe.encode(some["text"])):
                     doc_ids.append(doc_id)
                     found.append(np.concatenate([np.frombuffer(ids, dtype=ID_TYPE), end]).astype(np.uint16 if n_bits <= 16 else ID_TYPE))
