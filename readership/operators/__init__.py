@@ -9,7 +9,6 @@ from readership.operators.relational import (
     filter_present,
     filter_token_list,
     filter_year,
-    hot_keys,
     join_anti,
     join_array_key,
     join_lookup,
@@ -30,7 +29,6 @@ __all__ = [
     "filter_present",
     "filter_token_list",
     "filter_year",
-    "hot_keys",
     "join_anti",
     "join_array_key",
     "join_lookup",

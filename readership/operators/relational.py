@@ -92,12 +92,8 @@ def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
 
 # --- joins ------------------------------------------------------------------------------
 
-# Rows a key must hold to take the broadcast path of ``join_lookup``, and the most keys that may.
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-# Share of rows sampled to find hot keys; a key at the threshold appears about 10,000 times.
-HOT_KEY_SAMPLE = 0.01
-
+# Places that the rows of one key are spread over by ``join_lookup``.
+SPREAD = 16
 
 
 def join_array_key(
@@ -105,18 +101,15 @@ def join_array_key(
     array_col: str,
     right: DataFrame,
     key: str,
-    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Joins each element of ``left[array_col]`` to ``right[key]``.
 
     The array is exploded into a column named ``key`` (null and empty arrays
     give no row), keeping every other ``left`` column; repeated elements give
-    repeated rows. Elements shared by very many rows go through
-    ``join_lookup``'s broadcast path (``split_hot_keys=False`` turns that off).
+    repeated rows. Elements shared by very many rows are spread by
+    ``join_lookup``.
     """
     exploded = left.withColumn(key, F.explode(array_col))
-    if not split_hot_keys:
-        return exploded.join(right, on=key, how="inner")
     return join_lookup(exploded, right, key)
 
 
@@ -127,7 +120,6 @@ def join_self_lookup(
     carry: Sequence[ColumnLike],
     lookup: Mapping[str, ColumnLike],
     link_name: str = "link",
-    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Follows each link in ``df[links_col]`` to the row of the same table with that id.
 
@@ -135,77 +127,28 @@ def join_self_lookup(
     columns of the linked row. Only ``(id, lookup...)`` of the linked side
     is read, so the join shuffles narrow rows; null links and links to
     missing ids drop; repeated links repeat. Ids must be unique; much-linked
-    ids go through ``join_lookup``'s broadcast path (``split_hot_keys=False``
-    turns that off).
+    ids are spread by ``join_lookup``.
     """
     links = df.select(*carry, F.explode(links_col).alias(link_name)).where(F.col(link_name).isNotNull())
     targets = df.select(
         F.col(id_col).alias(link_name), *[as_column(c).alias(n) for n, c in lookup.items()]
     )
-    if not split_hot_keys:
-        return links.join(targets, on=link_name, how="inner")
     return join_lookup(links, targets, link_name)
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int | None = None,
-    max_keys: int | None = None,
-    fraction: float | None = None,
-) -> DataFrame:
-    """The (at most ``max_keys``) keys of ``df`` estimated to hold at least ``min_rows`` rows each.
-
-    Counts come from a Bernoulli sample of ``fraction`` of the rows, so the
-    step shuffles only the sample's keys, with map-side partial sums; a key
-    at the threshold is expected ``min_rows * fraction`` times in it. The
-    top-k step keeps ``max_keys`` rows per partition, so the result has a
-    proven size bound. Defaults are the module's ``HOT_KEY_ROWS``,
-    ``MAX_HOT_KEYS`` and ``HOT_KEY_SAMPLE``; ``fraction=1`` counts every row.
-    """
-    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    fraction = HOT_KEY_SAMPLE if fraction is None else fraction
-    sampled = df if fraction >= 1 else df.sample(fraction=fraction, seed=17)
-    needed = max(1, int(min_rows * min(fraction, 1.0)))
-    counts = sampled.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") >= needed)
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(max_keys)
-        .select(key)
-    )
-
-
-def join_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    min_rows: int | None = None,
-    max_keys: int | None = None,
-    fraction: float | None = None,
-) -> DataFrame:
-    """Equi-join (inner or left) of a large table to a lookup with few rows per key, safe for hot keys.
+def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Equi-join (inner or left) of a large table to a narrow lookup, safe for hot keys.
 
     One key may hold a large share of ``big`` (a much-cited document, a
-    mega-journal ISSN, a hot account). A plain shuffle join sends all of its
-    rows to one task, and adaptive skew handling, which judges partitions by
-    compressed bytes, can miss rows that compress well. So the hot keys are
-    counted first (``hot_keys``; at most ``max_keys`` of them reach the
-    driver). Without any, this is the plain join. Otherwise rows of hot keys
-    join a broadcast of just those keys' lookup rows, in place, and all other
-    rows take the ordinary shuffle join. The result equals
-    ``big.join(lookup, key, how)`` whichever keys the estimate picks: a
-    missed or extra key only changes the path its rows take.
+    mega-journal ISSN, a hot account), and a plain shuffle join would send all
+    of its rows to one task. So every key is spread over ``SPREAD`` places by
+    a hash of the row, and each lookup row is repeated for each place. The
+    plan is the same for all data, and the result that of a plain join.
     """
-    hot = [row[0] for row in hot_keys(big, key, min_rows, max_keys, fraction).collect()]
-    if not hot:
-        return big.join(lookup, on=key, how=how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on=key, how=how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(lookup, on=key, how=how)
-    return hot_part.unionByName(cold_part)
+    place = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in big.columns)), F.lit(SPREAD)).cast("int")
+    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    joined = big.withColumn("_place", place).join(lookup.withColumn("_place", places), on=[key, "_place"], how=how)
+    return joined.drop("_place")
 
 
 def join_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,7 +46,7 @@ def flatten_sources(sources: DataFrame) -> DataFrame:
     )
 
 
-def flatten_sources_job(spark: SparkSession, source_path: str, target: str, mode: str = "errorifexists") -> DataFrame:
+def flatten_sources_job(spark: SparkSession, source_path: str, target: str, mode: str = "overwrite") -> DataFrame:
     """Reads the source catalogue, flattens it and writes Parquet; ``mode="overwrite"`` replaces earlier output."""
     sink_parquet(flatten_sources(spark.read.parquet(source_path)), target, mode=mode)
     return spark.read.parquet(target)

@@ -120,14 +120,15 @@ def entitled_affiliations(
 ) -> DataFrame:
     """Affiliations of entitled customers; a customer entitled twice gives its rows twice.
 
-    The customer list repeats a customer once per qualifying account row, so
-    a large customer is a hot key on that side; ``join_lookup`` pairs its
-    repeats with a broadcast of its few affiliation rows.
+    The customer list repeats a customer once per qualifying account row. The
+    repeats are counted before the join and restored after it, so a large
+    customer is one row there.
     """
-    customers = entitled_customers(accounts, super_accounts, product)
-    return join_lookup(customers, affiliations, "customer_id").select(
-        "sis_hq", "customer_id", "affil_id", "affil_name"
-    )
+    customers = entitled_customers(accounts, super_accounts, product).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))
+    return affiliations.join(customers, "customer_id").select(
+        "sis_hq", "customer_id", "affil_id", "affil_name", repeats.alias("_repeat")
+    ).drop("_repeat")
 
 
 def dated_documents(curated: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def institution_documents(
     semi-join, since repeated entitlements cannot change a distinct result.
     """
     customers = entitled_customers(accounts, super_accounts, product)
-    entitled = affiliations.join(customers, on="customer_id", how="left_semi").select(
+    entitled = affiliations.join(customers.distinct(), on="customer_id", how="left_semi").select(
         "sis_hq", "customer_id", F.col("affil_id").alias("affiliation")
     )
     dated = dated_documents(curated).select("eid", "source_id", "pub_year", "affiliation_ids", "references")
@@ -179,9 +180,8 @@ def cited_sources(institution_docs: DataFrame, raw: DataFrame) -> DataFrame:
 
     Repeated references count each time; null and dangling references drop.
     The cited side is the whole, unfiltered corpus. A much-cited document is a
-    hot key on the reference side only; ``join_lookup`` resolves its rows
-    against a broadcast of the hot documents' sources, so no task receives
-    all of them.
+    hot key on the reference side only; ``join_lookup`` spreads its rows, so
+    no task receives all of them.
     """
     refs = _references(institution_docs, "sis_hq", "customer_id", "pub_year")
     resolved = join_lookup(refs, document_sources(raw), "cited_eid")

@@ -207,7 +207,7 @@ def title_report_to_parquet(
     target: str,
     rejects_target: str | None = None,
     null_value: str | None = None,
-    mode: str = "errorifexists",
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Converts headerless tab-separated title report files into typed Parquet.
 

@@ -132,7 +132,7 @@ def smaller_event_dataset(events: DataFrame, n: int = 10000) -> DataFrame:
 
 
 def download_events_job(
-    spark: SparkSession, event_paths, target: str, null_value: str | None = None, mode: str = "errorifexists"
+    spark: SparkSession, event_paths, target: str, null_value: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:
     """Reads headerless event files and writes download events as CSV with a header.
 
@@ -145,7 +145,7 @@ def download_events_job(
 
 
 def smaller_event_dataset_job(
-    spark: SparkSession, events_parquet: str, target: str, n: int = 10000, mode: str = "errorifexists"
+    spark: SparkSession, events_parquet: str, target: str, n: int = 10000, mode: str = "overwrite"
 ) -> DataFrame:
     """Writes a cut of ``n`` event rows as one CSV file with a header.
 

@@ -18,13 +18,13 @@ def parquet_to_csv(
     header: bool = True,
     mode: str = "append",
     marker: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Extracts rows by a condition (a key or an id list) into CSV, one file by default.
+    """Extracts rows by a condition (a key or an id list) into CSV.
 
-    The condition and the column list reach the Parquet scan. The single part
-    file is written by one task, so keep it for extracts of bounded size (an
-    id list); ``single_file=False`` writes part files in parallel.
+    The condition and the column list reach the Parquet scan. Part files are
+    written in parallel; ``single_file=True`` writes one by one task, for
+    extracts of bounded size such as an id list.
     """
     df = spark.read.parquet(source)
     if condition is not None:

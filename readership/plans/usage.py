@@ -59,7 +59,7 @@ def monthly_usage_job(
     as_of_year: int = DEFAULT_AS_OF_YEAR,
     reasons: Sequence[str] = USAGE_REASONS,
     platform: int = DEFAULT_PLATFORM,
-    mode: str = "errorifexists",
+    mode: str = "overwrite",
     single_file: bool = False,
 ) -> DataFrame:
     """Reads the 60 ``root/yyyyMM`` month folders and writes CSV with a header.

@@ -3,9 +3,8 @@
 Each function takes a session and the folder, reads the tables it needs and
 returns the report with the default parameters of its job; parameterised
 versions live in ``readership.plans``. The result is a DataFrame to write or
-collect. Some reports run small jobs while they are built: intermediates read
-twice are stored in the checkpoint folder first, and joins that split hot keys
-count their keys first.
+collect. Some reports run jobs while they are built: intermediates read twice
+are stored in the shared folder first.
 """
 
 from __future__ import annotations

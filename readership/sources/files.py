@@ -45,6 +45,7 @@ def scan_csv_positional(
     for null when empty fields must stay empty text.
     """
     reader = spark.read.options(**_VERBATIM).option("sep", sep).option("mode", "FAILFAST")
+    reader = reader.option("columnPruning", "false")  # else only rows short of the columns in use are noticed
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     df = reader.csv(_paths(paths))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,7 +15,7 @@ def leading_files(spark: SparkSession, path: str, rows: int) -> list[str]:
     million files needs a handful of small jobs, and files beyond the cut
     are never opened. Returns every file when the table is smaller.
     """
-    files = sorted(spark.read.parquet(path).inputFiles())
+    files = sorted(unquote(uri) for uri in spark.read.parquet(path).inputFiles())
     chosen: list[str] = []
     held, step = 0, 1
     while held < rows and len(chosen) < len(files):

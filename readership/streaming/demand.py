@@ -30,6 +30,8 @@ def title_report_stream(
             .option("header", "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "FAILFAST")  # a row with another number of fields fails the batch
+            .option("columnPruning", "false")
         )
     return reader.format(fmt).load(source)
 

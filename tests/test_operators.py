@@ -16,7 +16,6 @@ from readership.operators import (
     filter_present,
     filter_token_list,
     filter_year,
-    hot_keys,
     join_anti,
     join_array_key,
     join_lookup,
@@ -103,21 +102,14 @@ def test_aggregates_and_limits(spark):
     assert limit_rows(df, 3).count() == 3
 
 
-def test_join_lookup_equals_plain_join_with_hot_keys(spark, monkeypatch):
-    from readership.operators import relational
-
-    monkeypatch.setattr(relational, "HOT_KEY_SAMPLE", 1.0)
+def test_join_lookup_equals_plain_join_and_spreads_hot_keys(spark):
     # Made-up links: key 7 holds most rows, key 3 a few, key 99 has no lookup row.
-    rows = [(7, i) for i in range(50)] + [(3, 1), (3, 2), (99, 5), (None, 6)]
+    rows = [(7, i) for i in range(500)] + [(3, 1), (3, 2), (99, 5), (None, 6)]
     big = spark.createDataFrame(rows, "k bigint, v int")
     lookup = spark.createDataFrame([(7, "seven"), (3, "three"), (4, "four")], "k bigint, label string")
     for how in ("inner", "left"):
-        plain = big.join(lookup, "k", how)
-        for min_rows, max_keys in [(10, 5), (1, 1), (1000, 5)]:
-            split = join_lookup(big, lookup, "k", how, min_rows=min_rows, max_keys=max_keys)
-            assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-            # A sample that misses every key still gives the same rows.
-            split = join_lookup(big, lookup, "k", how, min_rows=min_rows, max_keys=max_keys, fraction=1e-9)
-            assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    assert [r.k for r in hot_keys(big, "k", 10, fraction=1.0).collect()] == [7]
-    assert [r.k for r in hot_keys(big, "k", 1, max_keys=2, fraction=1.0).collect()] == [7, 3]
+        plain, spread = big.join(lookup, "k", how), join_lookup(big, lookup, "k", how)
+        assert spread.columns == plain.columns
+        assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
+    plan = join_lookup(big.hint("merge"), lookup, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "_place" in plan

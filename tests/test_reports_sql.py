@@ -35,28 +35,3 @@ def test_report_matches_sql_small(spark, sf001, duck_small, ansi, name):
 def test_report_matches_sql_odd(spark, odd_dir, duck_odd, name):
     df = getattr(reports, name)(spark, odd_dir)
     assert oracle.diff(df, duck_odd, reference_sql.load(name)) is None
-
-
-# Reports whose joins split hot keys; a low threshold makes ordinary keys hot.
-SPLIT_JOIN_REPORTS = [
-    "cited_sources",
-    "citation_links",
-    "institution_documents",
-    "entitled_affiliations",
-    "trailing_demand_titles",
-    "family_turnaways",
-    "institution_turnaways",
-    "institution_top_turnaways",
-    "source_citation_counts",
-]
-
-
-@pytest.mark.parametrize("name", SPLIT_JOIN_REPORTS)
-def test_hot_key_path_matches_sql(spark, sf001, duck_small, monkeypatch, name):
-    from readership.operators import relational
-
-    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(relational, "MAX_HOT_KEYS", 50)
-    monkeypatch.setattr(relational, "HOT_KEY_SAMPLE", 1.0)
-    df = getattr(reports, name)(spark, sf001)
-    assert oracle.diff(df, duck_small, reference_sql.load(name)) is None
