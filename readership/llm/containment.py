@@ -73,7 +73,7 @@ def _shingles(n_words: int, key: str, table: np.ndarray | None):
                     kept = (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 != 0
                     text, hashes, starts, ends = text[kept], hashes[kept], starts[kept], ends[kept]
                 words = [b" ".join(letters[a:b].replace(b"\0", b" ").split()).decode() for a, b in zip(starts, ends)]
-                yield pd.DataFrame({key: keys[at][text], "shingle": words, "hash": hashes.view(np.int64)}).drop_duplicates()
+                yield pd.DataFrame({key: keys[at][text], "shingle": pd.Series(words, dtype=object), "hash": hashes.view(np.int64)}).drop_duplicates()
 
     return scan
 

@@ -197,7 +197,7 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             number, starts, ends = number[kept], starts[kept], starts[kept] + counts[kept] + LENGTH - 1
             cut = [texts[i][a:b] for i, a, b in zip(number.tolist(), starts.tolist(), ends.tolist())]
             ids = batch["doc_id"].to_numpy()[at + number]
-            yield pd.DataFrame({"anchor": anchor[kept], "doc_id": ids, "start": starts, "bytes": cut})
+            yield pd.DataFrame({"anchor": anchor[kept], "doc_id": ids, "start": starts, "bytes": pd.Series(cut, dtype=object)})
 
 
 def mark(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
