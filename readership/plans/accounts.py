@@ -93,3 +93,35 @@ def super_account_extract_job(
     rows = super_account_extract(spark.read.parquet(snapshot), super_account_id)
     sink_csv(rows, target, header=True, mode="append", single_file=single_file, marker=False)
     return rows
+
+
+def account_reconciliation(accounts: DataFrame, view: DataFrame) -> DataFrame:
+    """Where the account mapping and the account view differ, one row per account of either.
+
+    ``found_in`` is ``both``, ``mapping`` or ``view``. For accounts in both,
+    two flags tell whether the sets of customers and of institutions agree;
+    null and empty values belong to no set. Each value is first reduced to one
+    row per account, so repeated rows neither matter nor pile up.
+    """
+    mapped = accounts.select(F.trim("account_id").alias("account_id"), "customer_id", "sis_hq", F.lit(True).alias("mapped"))
+    viewed = view.select(F.col("ACCOUNT_ID").cast("string"), "ACCOUNT_CUSTOMER_ID", "ACCOUNT_SIS_ID", F.lit(False))
+    kinds = {"account": F.lit("-"), "customer": F.col("customer_id"), "institution": F.col("sis_hq")}
+    values = F.inline(F.array(*(F.struct(F.lit(k).alias("kind"), c.alias("value")) for k, c in kinds.items())))
+    found = (
+        mapped.unionAll(viewed)
+        .select("account_id", "mapped", values)
+        .where("value != ''")
+        .groupBy("account_id", "kind", "value")
+        .agg(F.bool_or("mapped").alias("in_mapping"), F.bool_or(~F.col("mapped")).alias("in_view"))
+    )
+    both = F.col("in_mapping") & F.col("in_view")
+    agrees = lambda kind: F.bool_and((F.col("kind") != kind) | both).alias(kind)
+    per_account = found.groupBy("account_id").agg(
+        F.bool_or("in_mapping").alias("in_mapping"), F.bool_or("in_view").alias("in_view"), agrees("customer"), agrees("institution")
+    )
+    return per_account.select(
+        "account_id",
+        F.when(both, "both").when(F.col("in_mapping"), "mapping").otherwise("view").alias("found_in"),
+        F.when(both, F.col("customer")).alias("customer_agrees"),
+        F.when(both, F.col("institution")).alias("institution_agrees"),
+    )

@@ -280,8 +280,7 @@ def source_citation_counts(raw: DataFrame) -> DataFrame:
     refs = raw.select(F.col("Eid").alias("citing_eid"), F.explode("citations").alias("cited_eid")).where(
         F.col("cited_eid").isNotNull()
     )
-    # Stored once: the hot-key count and the lookup join both read the pairs.
-    pairs = materialize(refs.groupBy("citing_eid", "cited_eid").agg(F.count(F.lit(1)).alias("n")))
+    pairs = refs.groupBy("citing_eid", "cited_eid").agg(F.count(F.lit(1)).alias("n"))
     resolved = join_lookup(pairs, document_sources(raw), "cited_eid").where(F.col("cited_source_id").isNotNull())
     return resolved.groupBy(F.col("cited_source_id").alias("source_id")).agg(
         F.sum("n").alias("citations"),
@@ -362,11 +361,12 @@ def documents_matching_affiliations_job(
     return _append_json(documents_matching_affiliations(curated, year, affiliations), target)
 
 
-def _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product):
+def _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product, year=None):
     raw = spark.read.parquet(publications)
+    citing = raw if year is None else filter_year(raw, "pub_year", year)
     accounts, supers = read_entitlement_lists(spark, accounts_path, super_accounts_path)
     inst = institution_documents(
-        curate_documents(raw), read_affiliations(spark, affiliations_path), accounts, supers, product
+        curate_documents(citing), read_affiliations(spark, affiliations_path), accounts, supers, product
     )
     return raw, materialize(inst)
 
@@ -392,7 +392,9 @@ def publication_citation_report_job(
     With ``source_year`` the report is narrowed to the most published source
     and that year, and written as one file.
     """
-    raw, inst = _institution_inputs(spark, publications, affiliations_path, accounts_path, super_accounts_path, product)
+    raw, inst = _institution_inputs(
+        spark, publications, affiliations_path, accounts_path, super_accounts_path, product, source_year
+    )
     report = publication_citation_report(inst, raw)
     if source_year is not None:
         return _append_json(source_year_report(report, raw, source_year), target, single_file=True)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readership.functions import epoch_month_start
+from readership.functions import epoch_month_start, epoch_seconds
 from readership.schemas import USAGE_EVENT_COLUMNS
 from readership.sources import scan_csv_positional, sink_csv
 from readership.sources.head import scan_parquet_head
@@ -116,6 +116,40 @@ def account_monthly_downloads(events: DataFrame, rules: DownloadRules = DEFAULT_
     )
 
 
+def event_title_report(events: DataFrame, rules: DownloadRules = DEFAULT_RULES, double_click: int = 30) -> DataFrame:
+    """Monthly item requests per account and ISSN, with double clicks and repeated deliveries counted once.
+
+    A user's requests for one item that follow each other within
+    ``double_click`` seconds are one request, at the time of the last. Requests
+    without a user (null, empty or ``-1``) count one by one. Unique requests are
+    those for different items, users or hours. A user's clicks are first
+    reduced to distinct seconds, which bounds what the window has to order.
+    """
+    second = epoch_seconds("timestamp")
+    requests = download_events(events, rules).where((F.col("pii") != "") & second.isNotNull())
+    named = F.coalesce(~F.col("primary_user_id").isin("", "-1"), F.lit(False))
+    keys = [
+        (F.year("date_month") * 100 + F.month("date_month")).alias("date_month"),
+        F.col("primary_account_id").alias("account_id"),
+        F.col("issn"),
+    ]
+    clicks = requests.where(named).select(*keys, "primary_user_id", "pii", second.alias("second")).distinct()
+    item = Window.partitionBy("primary_user_id", "account_id", "issn", "pii").orderBy("second")
+    following = F.lead("second").over(item) - F.col("second")
+    counted = clicks.withColumn("following", following).where(F.col("following").isNull() | (F.col("following") > double_click))
+    by_user = (
+        counted.groupBy("date_month", "account_id", "issn", "primary_user_id", "pii", F.floor(F.col("second") / 3600))
+        .agg(F.count(F.lit(1)).alias("total"))
+        .select("date_month", "account_id", "issn", "total", F.lit(1).cast("long").alias("unique"))
+    )
+    by_nobody = requests.where(~named).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    return (
+        by_user.unionByName(by_nobody.withColumn("unique", F.col("total")))
+        .groupBy("date_month", "account_id", "issn")
+        .agg(F.sum("total").alias("total_item_requests"), F.sum("unique").alias("unique_item_requests"))
+    )
+
+
 def usage_events_distinct(events: DataFrame) -> DataFrame:
     """One row per distinct event row over all 21 columns; null equals null."""
     return events.select(*USAGE_EVENT_COLUMNS).distinct()

@@ -124,6 +124,28 @@ def read_platform_usage_wide(spark: SparkSession, path) -> DataFrame:
     return scan_parquet_schema(spark, path, PLATFORM_USAGE_WIDE)
 
 
+MONTH_COLUMNS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
+def platform_usage_monthly(wide: DataFrame) -> DataFrame:
+    """The wide yearly platform usage as one row per account, usage type and month.
+
+    Usage types are compared in lower case. Months without a value give no row,
+    a 0 is a value; ``departments`` counts those with a value. Values are
+    summed per department first, which spreads a large account.
+    """
+    months = (
+        F.struct((F.col("Year").cast("long") * 100 + i).alias("date_month"), F.col(name).cast("double").alias("value"))
+        for i, name in enumerate(MONTH_COLUMNS, 1)
+    )
+    keys = ["account_number", "usage_type", "date_month"]
+    values = wide.select(
+        F.col("Account_Number").alias("account_number"), F.lower("Type").alias("usage_type"), "Dept_ID", F.inline(F.array(*months))
+    ).where("value is not null")
+    per_department = values.groupBy(*keys, "Dept_ID").agg(F.sum("value").alias("usage"))
+    return per_department.groupBy(*keys).agg(F.sum("usage").alias("usage"), F.count("Dept_ID").alias("departments"))
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row holding the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readership.plans import accounts as acc
-from readership.plans import catalog, citations, demand, downloads, reach, usage
+from readership.operators import filter_year
+from readership.plans import catalog, citations, demand, downloads, impact, profiles, reach, usage
 from readership.session import materialize
 from readership.sources import read_table
 from readership.sources.head import scan_parquet_head
@@ -26,11 +27,6 @@ def _demand(spark: SparkSession, root: str) -> DataFrame:
     return demand.demand_report(read_table(spark, root, "title_report"))
 
 
-def _stored_demand(spark: SparkSession, root: str) -> DataFrame:
-    """The demand report computed once and kept in the checkpoint folder for rollups that read it twice."""
-    return materialize(_demand(spark, root))
-
-
 # --- demand ---------------------------------------------------------------------------
 
 
@@ -62,23 +58,23 @@ def turnaway_horizons(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_demand_titles(spark: SparkSession, root: str) -> DataFrame:
     """The trailing report with catalogue titles."""
-    return demand.trailing_demand_titles(_stored_demand(spark, root), read_table(spark, root, "serial_sources"))
+    return demand.trailing_demand_titles(_demand(spark, root), read_table(spark, root, "serial_sources"))
 
 
 def family_turnaways(spark: SparkSession, root: str) -> DataFrame:
     """Trailing turnaways per journal family."""
     families = catalog.clean_journal_families(read_table(spark, root, "journal_families"))
-    return demand.family_turnaways(_stored_demand(spark, root), families)
+    return demand.family_turnaways(_demand(spark, root), families)
 
 
 def institution_turnaways(spark: SparkSession, root: str) -> DataFrame:
     """Trailing turnaways per institution."""
-    return demand.institution_turnaways(_stored_demand(spark, root), read_table(spark, root, "accounts"))
+    return demand.institution_turnaways(_demand(spark, root), read_table(spark, root, "accounts"))
 
 
 def institution_top_turnaways(spark: SparkSession, root: str) -> DataFrame:
     """Each institution's ten journals with the most turnaways over twelve months."""
-    return demand.institution_top_turnaways(_stored_demand(spark, root), read_table(spark, root, "accounts"))
+    return demand.institution_top_turnaways(_demand(spark, root), read_table(spark, root, "accounts"))
 
 
 def turnaway_share(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +131,17 @@ def super_account_extract(spark: SparkSession, root: str) -> DataFrame:
     return acc.super_account_extract(read_table(spark, root, "account_platforms"))
 
 
+def account_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts missing from the mapping or the view, and differing customers or institutions."""
+    return acc.account_reconciliation(read_table(spark, root, "accounts"), read_table(spark, root, "account_platforms"))
+
+
+def institution_year_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every institution's usage, turnaways, reach, publications and citations in 2021."""
+    tables = ("accounts", "affiliations", "usage_facts", "title_report", "country_reads", "publications")
+    return profiles.institution_year_profile(*(read_table(spark, root, t) for t in tables))
+
+
 # --- citations ------------------------------------------------------------------------
 
 
@@ -142,9 +149,10 @@ def _curated(spark: SparkSession, root: str) -> DataFrame:
     return citations.curate_documents(read_table(spark, root, "publications"))
 
 
-def _institution_docs(spark: SparkSession, root: str) -> DataFrame:
+def _institution_docs(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    curated = _curated(spark, root)
     return citations.institution_documents(
-        _curated(spark, root),
+        curated if year is None else filter_year(curated, "pub_year", year),
         read_table(spark, root, "affiliations"),
         read_table(spark, root, "accounts"),
         read_table(spark, root, "super_accounts"),
@@ -186,13 +194,8 @@ def institution_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cited_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Citations made by entitled institutions, with cited sources.
-
-    The institution documents are stored once: the hot-key count and the
-    lookup join both read them.
-    """
-    inst = materialize(_institution_docs(spark, root))
-    return citations.cited_sources(inst, read_table(spark, root, "publications"))
+    """Citations made by entitled institutions, with cited sources."""
+    return citations.cited_sources(_institution_docs(spark, root), read_table(spark, root, "publications"))
 
 
 def publication_citation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -206,9 +209,10 @@ def publication_citation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_year_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report narrowed to the most published source and 2021."""
-    report = publication_citation_report(spark, root)
-    return citations.source_year_report(report, read_table(spark, root, "publications"))
+    """The report narrowed to the most published source and 2021; only that year's documents are joined."""
+    raw = read_table(spark, root, "publications")
+    inst = materialize(_institution_docs(spark, root, citations.DEFAULT_YEAR))
+    return citations.source_year_report(citations.publication_citation_report(inst, raw), raw)
 
 
 def citation_links(spark: SparkSession, root: str) -> DataFrame:
@@ -234,6 +238,16 @@ def document_sources_by_eid(spark: SparkSession, root: str) -> DataFrame:
     return citations.document_sources_by_eid(read_table(spark, root, "publications"), eids)
 
 
+def source_impact_factors(spark: SparkSession, root: str) -> DataFrame:
+    """The two-year impact factor of every source and year."""
+    return impact.source_impact_factors(read_table(spark, root, "publications"))
+
+
+def source_prestige(spark: SparkSession, root: str) -> DataFrame:
+    """Every source's share of prestige, citations weighted by the citing source's own."""
+    return impact.source_prestige(read_table(spark, root, "publications"))
+
+
 # --- downloads ------------------------------------------------------------------------
 
 
@@ -262,6 +276,11 @@ def usage_events_distinct(spark: SparkSession, root: str) -> DataFrame:
     return downloads.usage_events_distinct(read_table(spark, root, "usage_events"))
 
 
+def event_title_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly item requests per account and ISSN, double clicks counted once."""
+    return downloads.event_title_report(read_table(spark, root, "usage_events"))
+
+
 def smaller_event_dataset(spark: SparkSession, root: str) -> DataFrame:
     """A 10,000-row cut of the event log, read from its leading files only."""
     n = 10000
@@ -295,3 +314,8 @@ def account_usage_trend(spark: SparkSession, root: str) -> DataFrame:
 def wide_usage_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the wide platform-usage file read under its declared schema."""
     return usage.row_count(usage.read_platform_usage_wide(spark, f"{root.rstrip('/')}/platform_usage_wide.parquet"))
+
+
+def platform_usage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly platform usage per account and usage type."""
+    return usage.platform_usage_monthly(usage.read_platform_usage_wide(spark, f"{root.rstrip('/')}/platform_usage_wide.parquet"))

@@ -20,6 +20,7 @@ from readership.sources.filesystem import exists
 from readership.streaming.upserts import batch_writer, read_latest
 
 AVAILABLE_NOW = {"availableNow": True}
+FILES_PER_MONTH = 8
 MONTHLY_DOWNLOADS = "date_month date, total bigint"
 
 
@@ -113,11 +114,14 @@ def usage_events_ingest_stream(
     """Ingests headerless tab-separated event files into Parquet partitioned by month.
 
     Empty fields become null; rows without a month land in the default
-    (null) partition.
+    (null) partition. Each batch writes at most ``FILES_PER_MONTH`` files for a
+    month, so a busy month is still spread over several tasks.
     """
     events = event_stream(spark, source, "csv", max_files_per_trigger)
+    part = F.pmod(F.xxhash64("timestamp", "pii", "primary_user_id"), F.lit(FILES_PER_MONTH))
     writer = (
         with_event_month(events)
+        .repartition("date_month", part)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("date_month")
@@ -145,11 +149,13 @@ def usage_events_dedup_stream(
 ) -> StreamingQuery:
     """Appends each distinct event row once, even when its copy arrives in a later batch.
 
-    Seen rows are remembered in the state store without expiry, because a
-    copy may arrive at any later time. Point
+    The SHA-256 digest of each seen row is remembered in the state store
+    without expiry, because a copy may arrive at any later time. Point
     ``spark.sql.streaming.stateStore.providerClass`` at the RocksDB provider
     so that state lives on local disk rather than the executor heap.
     """
     events = event_stream(spark, source, fmt, max_files_per_trigger)
-    writer = events.dropDuplicates(USAGE_EVENT_COLUMNS).writeStream.format("parquet").outputMode("append")
+    row = F.to_json(F.struct(*USAGE_EVENT_COLUMNS), {"ignoreNullFields": "false"})
+    distinct = events.withColumn("_digest", F.unhex(F.sha2(row, 256))).dropDuplicates(["_digest"]).drop("_digest")
+    writer = distinct.writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, trigger).start(target)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,8 +62,19 @@ def read_latest(
 def compact(spark: SparkSession, target: str, compacted: str, keys: Sequence[str]) -> DataFrame:
     """Writes the current rows of ``target`` to a new folder ``compacted`` as one batch.
 
-    ``compacted`` must not exist yet. Returns the compacted rows.
+    The batch takes the highest number so far, so the stopped stream can go on
+    with ``compacted`` as its target and the same checkpoint: a replay of that
+    batch is skipped, later ones win. ``target`` is left as it is, hence a
+    compaction that was stopped is simply run again into another new folder.
+    Fails if the rows read back differ from those before. Returns the compacted rows.
     """
     latest = read_latest(spark, target, keys)
-    latest.write.mode("errorifexists").parquet(f"{compacted.rstrip('/')}/{BATCH_COLUMN}=0")
-    return spark.read.parquet(compacted).drop(BATCH_COLUMN)
+    row = F.to_json(F.struct(*latest.columns), {"ignoreNullFields": "false"})
+    digest = [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(row).cast("decimal(38,0)")).alias("hashes")]
+    last = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    before = Observation()
+    latest.observe(before, *digest).write.mode("errorifexists").parquet(f"{compacted.rstrip('/')}/{BATCH_COLUMN}={last}")
+    stored = spark.read.parquet(compacted).drop(BATCH_COLUMN)
+    if stored.agg(*digest).first().asDict() != before.get:
+        raise RuntimeError(f"the totals in {compacted} differ from those in {target}")
+    return stored
