@@ -54,7 +54,8 @@ def _byte_alphabet() -> dict[str, int]:
 class ForcedBoundaryCodec:
     """Encodes and decodes texts with one byte-level BPE tokenizer file."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS):
+        self._remembered = remembered
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -131,7 +132,7 @@ class ForcedBoundaryCodec:
         if new:
             encodings = self._tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
             learnt = [array("I", e.ids).tobytes() for e in encodings]
-            if len(self._known) + len(new) > REMEMBERED_FRAGMENTS:
+            if len(self._known) + len(new) > self._remembered:
                 self._known.clear()
             self._known.update(zip(new, learnt))
             rest = iter(learnt)
@@ -151,17 +152,20 @@ for _space in WIDE_SPACE:
 
 
 @lru_cache(maxsize=2)
-def codec(tokenizer_file: str) -> ForcedBoundaryCodec:
+def codec(tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS) -> ForcedBoundaryCodec:
     """The codec of a file, built once per Python process."""
-    return ForcedBoundaryCodec(tokenizer_file)
+    return ForcedBoundaryCodec(tokenizer_file, remembered)
 
 
-def encoder(tokenizer_file: str) -> Callable[[Column], Column]:
-    """A column function from text to its token ids, as binary little-endian unsigned 32-bit integers."""
+def encoder(tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS) -> Callable[[Column], Column]:
+    """A column function from text to its token ids, as binary little-endian unsigned 32-bit integers.
+
+    ``remembered`` bounds the fragments each task keeps: fewer take less memory and more time.
+    """
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(tokenizer_file).encode(texts), dtype=object)
+        return pd.Series(codec(tokenizer_file, remembered).encode(texts), dtype=object)
 
     return encode
 
