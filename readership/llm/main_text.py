@@ -6,6 +6,9 @@ sidebars, notices, adverts, forms, reader comments) become blank. Text
 lengths are summed over a window that slides along the lines. Where the sum
 rises from nothing a passage surges, where it falls back to nothing it dives.
 The passage with the most text is the article, short lines within it included.
+An element marked as the article stands apart from what surrounds it, also
+inside furniture, and an element named as furniture that holds most of the
+page's text is a wrapper around it, not furniture.
 
 Defined results: a null or empty page, and one without text, give the empty
 string; of passages equally long the first is taken; an unclosed element ends
@@ -45,6 +48,10 @@ FURNITURE_WORDS = set(
 )
 # Words that mark a class name as describing the page's layout, such as "with-sidebar".
 LAYOUT_WORDS = set("with without has no main content layout".split())
+ARTICLES = ("article", "main")
+MENUS = set("nav menu select button".split())
+# Words that mark what is said about the article or the site, at any length.
+REMARKS = set("comment comments discussion disqus replies cookie cookies consent".split())
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
@@ -68,50 +75,89 @@ def is_furniture(tag: str, attributes: str, in_article: bool = False) -> bool:
     return bool(HIDDEN.search(attributes))
 
 
-def page_lines(html: str) -> list[str]:
-    """The visible lines of a page; lines of page furniture are blank.
+class Element:
+    """An element of a page, with what it and the elements in it hold."""
 
-    An element marked as the article stands apart from what surrounds it, and
-    furniture inside it leaves no blank lines, so that it does not end a passage.
-    """
-    lines: list[str] = []
+    __slots__ = ("tag", "attributes", "parent", "prose", "titles", "articles", "around", "article", "furniture")
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None):
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.prose = 0  # characters outside links
+        self.titles = int(tag == "h1")
+        self.articles = int(tag in ARTICLES and not is_furniture(tag, attributes, in_article=True))
+        self.around = parent.around + parent.articles if parent else 0  # articles that this element lies in
+        self.article: Element | None = None  # the article it belongs to
+        self.furniture = False
+
+
+def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
+    """The elements of a page, itself first, and its lines with the element each stands in."""
+    page = Element("", "", None)
+    elements, open_elements = [page], [page]
+    lines: list[tuple[str, Element]] = []
     line: list[str] = []
-    open_tags: list[str] = []
-    furniture = article = None  # depth of the outermost open element of each sort
+    in_link = False
+
+    def add(text: str) -> None:
+        line.append(text)
+        if not in_link:
+            open_elements[-1].prose += len(text.strip())
 
     def end_line() -> None:
         text = " ".join(unescape("".join(line)).split())
         line.clear()
-        if text and (furniture is None or article is None):
-            lines.append(text if furniture is None else "")
+        if text:
+            lines.append((text, open_elements[-1]))
 
     at = 0
     for m in MARKUP.finditer(html):
-        line.append(html[at : m.start()])
+        add(html[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
+        if tag == "a":
+            in_link = not m[2]
         if not tag or tag in INLINE:
             continue
         end_line()
+        in_link = False
         if m[2]:
-            if tag in open_tags:
-                depth = len(open_tags) - 1 - open_tags[::-1].index(tag)
-                del open_tags[depth:]
-                if furniture is not None and furniture >= depth:
-                    furniture = None
-                if article is not None and article >= depth:
-                    article = None
-                    lines += [""] * WINDOW
+            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), None)
+            if depth:
+                del open_elements[depth:]
         elif tag not in VOID and tag != "p":
-            if furniture is None and is_furniture(tag, m[4], article is not None):
-                furniture = len(open_tags)
-            elif furniture is None and article is None and tag in ("article", "main"):
-                article = len(open_tags)
-                lines += [""] * WINDOW
-            open_tags.append(tag)
-    line.append(html[at:])
+            elements.append(Element(tag, m[4], open_elements[-1]))
+            open_elements.append(elements[-1])
+    add(html[at:])
     end_line()
-    return lines
+    return elements, lines
+
+
+def holds_the_page(element: Element, page: Element) -> bool:
+    """Whether an element named as furniture is a wrapper around the page's text.
+
+    It is if it has most of the text and no article lies beside it. Menus are
+    never wrappers. Comments and notices can outweigh a short article, so they
+    must have the title too.
+    """
+    if element.tag in MENUS or 2 * element.prose <= page.prose or page.articles > element.around + element.articles:
+        return False
+    words = {w.lower() for _, *values in NAMED.findall(element.attributes) for w in WORDS.findall("".join(values))}
+    return element.titles > 0 or not words & REMARKS
+
+
+def place(elements: list[Element]) -> None:
+    """Finds the article each element belongs to, and whether it is furniture.
+
+    An article inside furniture is one of its own, unless its name marks it as furniture too.
+    """
+    page = elements[0]
+    for e in elements[1:]:
+        e.article, e.furniture = e.parent.article, e.parent.furniture
+        if e.tag in ARTICLES and (e.furniture or e.article is None):
+            if not (e.furniture and is_furniture(e.tag, e.attributes, in_article=True)):
+                e.article, e.furniture = e, False
+        elif not e.furniture and is_furniture(e.tag, e.attributes, e.article is not None):
+            e.furniture = not holds_the_page(e, page)
 
 
 def passages(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]:
@@ -129,10 +175,28 @@ def passages(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]:
 
 def extract(html: str | None) -> str:
     """The main text of one page, its lines joined by single spaces."""
-    lines = page_lines(html or "")
-    lengths = [len(x) for x in lines]
-    start, end = max(passages(lengths), key=lambda p: sum(lengths[p[0] : p[1]]), default=(0, 0))
-    return " ".join(x for x in lines[start:end] if x)
+    elements, lines = parse(html or "")
+    for e in reversed(elements[1:]):
+        e.parent.prose += e.prose
+        e.parent.titles += e.titles
+        e.parent.articles += e.articles
+    place(elements)
+
+    # Numbers of the lines in each article, and of those outside, where None is a blank line.
+    articles: dict[Element, list[int]] = {}
+    outside: list[int | None] = []
+    for i, (_, e) in enumerate(lines):
+        if e.article is None:
+            outside.append(None if e.furniture else i)
+        elif not e.furniture:
+            if e.article not in articles:
+                outside += [None] * WINDOW
+            articles.setdefault(e.article, []).append(i)
+
+    lengths = [0 if i is None else len(lines[i][0]) for i in outside]
+    found = [[i for i in outside[a:b] if i is not None] for a, b in passages(lengths)] + list(articles.values())
+    longest = max(sorted(found), key=lambda part: sum(len(lines[i][0]) for i in part), default=[])
+    return " ".join(lines[i][0] for i in longest)
 
 
 @F.pandas_udf(StringType())
