@@ -8,7 +8,8 @@ rises from nothing a passage surges, where it falls back to nothing it dives.
 The passage with the most text is the article, short lines within it included.
 An element marked as the article stands apart from what surrounds it, also
 inside furniture, and an element named as furniture that holds most of the
-page's text is a wrapper around it, not furniture.
+page's text is a wrapper around it, not furniture. Furniture between blocks of
+one text does not end a passage, and sibling parts of an article are joined.
 
 Defined results: a null or empty page, and one without text, give the empty
 string; of passages equally long the first is taken; an unclosed element ends
@@ -17,6 +18,7 @@ with the element around it or with the page.
 
 from __future__ import annotations
 
+import math
 import re
 from html import unescape
 
@@ -49,6 +51,8 @@ FURNITURE_WORDS = set(
 # Words that mark a class name as describing the page's layout, such as "with-sidebar".
 LAYOUT_WORDS = set("with without has no main content layout".split())
 ARTICLES = ("article", "main")
+TEXT_BLOCKS = set("h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption center".split())
+PLAIN = set("div section table thead tbody tr td th".split())  # text blocks too if they have neither class nor id
 MENUS = set("nav menu select button".split())
 # Words that mark what is said about the article or the site, at any length.
 REMARKS = set("comment comments discussion disqus replies cookie cookies consent".split())
@@ -78,16 +82,19 @@ def is_furniture(tag: str, attributes: str, in_article: bool = False) -> bool:
 class Element:
     """An element of a page, with what it and the elements in it hold."""
 
-    __slots__ = ("tag", "attributes", "parent", "prose", "titles", "articles", "around", "article", "furniture")
+    __slots__ = ("tag", "attributes", "parent", "prose", "titles", "remark", "articles", "around", "depth", "article", "furniture", "first_line", "last_line")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.prose = 0  # characters outside links
         self.titles = int(tag == "h1")
-        self.articles = int(tag in ARTICLES and not is_furniture(tag, attributes, in_article=True))
+        self.remark = tag in ARTICLES and is_furniture(tag, attributes, in_article=True)  # such as a reader's comment
+        self.articles = int(tag in ARTICLES and not self.remark)
         self.around = parent.around + parent.articles if parent else 0  # articles that this element lies in
+        self.depth = parent.depth + 1 if parent else 0
         self.article: Element | None = None  # the article it belongs to
         self.furniture = False
+        self.first_line, self.last_line = math.inf, -1  # of its text blocks
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[str, Element]]]:
@@ -154,7 +161,7 @@ def place(elements: list[Element]) -> None:
     for e in elements[1:]:
         e.article, e.furniture = e.parent.article, e.parent.furniture
         if e.tag in ARTICLES and (e.furniture or e.article is None):
-            if not (e.furniture and is_furniture(e.tag, e.attributes, in_article=True)):
+            if not (e.furniture and e.remark):
                 e.article, e.furniture = e, False
         elif not e.furniture and is_furniture(e.tag, e.attributes, e.article is not None):
             e.furniture = not holds_the_page(e, page)
@@ -173,6 +180,37 @@ def passages(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]:
     return found
 
 
+def is_text_block(element: Element) -> bool:
+    """Whether an element is part of the text of its parent, not a section with a name."""
+    return element.tag in TEXT_BLOCKS or (element.tag in PLAIN and not kind(element)[1])
+
+
+def kind(element: Element) -> tuple[str, str]:
+    """What parts of one text have in common: the tag with its class, or its id if it has none."""
+    names = {name.lower(): "".join(values) for name, *values in NAMED.findall(element.attributes)}
+    return element.tag, names.get("class") or names.get("id", "")
+
+
+def same_text(lines: list[tuple[str, Element]], i: int, j: int) -> bool:
+    """Whether two lines lie in text blocks, or parts of one kind, of the same parent element.
+
+    What stands between two text blocks of a parent, such as a caption, is of their text.
+    """
+    (_, a), (_, b) = lines[i], lines[j]
+    ways: tuple[list, list] = [], []  # from each line up to the closest element around both
+    while a is not b:
+        if a.depth >= b.depth:
+            ways[0].append(a)
+            a = a.parent
+        else:
+            ways[1].append(b)
+            b = b.parent
+    if a.tag not in ("", "html", "body") and a.first_line <= i and j <= a.last_line:
+        return True
+    first, second = ([kind(e) for e in way if not is_text_block(e)] for way in ways)
+    return first == second
+
+
 def extract(html: str | None) -> str:
     """The main text of one page, its lines joined by single spaces."""
     elements, lines = parse(html or "")
@@ -181,13 +219,26 @@ def extract(html: str | None) -> str:
         e.parent.titles += e.titles
         e.parent.articles += e.articles
     place(elements)
+    for i, (_, e) in enumerate(lines):
+        if not e.furniture:
+            e.first_line, e.last_line = min(e.first_line, i), i
+    for e in reversed(elements[1:]):
+        if e.last_line >= 0 and is_text_block(e):
+            e.parent.first_line = min(e.parent.first_line, e.first_line)
+            e.parent.last_line = max(e.parent.last_line, e.last_line)
 
     # Numbers of the lines in each article, and of those outside, where None is a blank line.
     articles: dict[Element, list[int]] = {}
     outside: list[int | None] = []
+    before, blanks = None, 0  # the last line outside, and how many of furniture came since
     for i, (_, e) in enumerate(lines):
-        if e.article is None:
-            outside.append(None if e.furniture else i)
+        if e.article is None and e.furniture:
+            blanks += 1
+        elif e.article is None:
+            if blanks and (before is None or not same_text(lines, before, i)):
+                outside += [None] * min(blanks, WINDOW)
+            outside.append(i)
+            before, blanks = i, 0
         elif not e.furniture:
             if e.article not in articles:
                 outside += [None] * WINDOW
@@ -196,6 +247,9 @@ def extract(html: str | None) -> str:
     lengths = [0 if i is None else len(lines[i][0]) for i in outside]
     found = [[i for i in outside[a:b] if i is not None] for a, b in passages(lengths)] + list(articles.values())
     longest = max(sorted(found), key=lambda part: sum(len(lines[i][0]) for i in part), default=[])
+    if longest and (article := lines[longest[0]][1].article):
+        parts = [a for a in articles if a.parent is article.parent and a.remark == article.remark]
+        longest = [i for a in parts for i in articles[a]]
     return " ".join(lines[i][0] for i in longest)
 
 
