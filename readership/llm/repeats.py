@@ -17,7 +17,9 @@ it is enough to compare strings anchor by anchor:
 
 Stretches come to the index in the order of their documents. Of an anchor with
 more of them than fit, only the distinct ones so far are kept and the rest
-stream past, so no group is held whole.
+stream past, so no group is held whole. A short phrase that stands in ever new
+contexts has too many distinct ones for that. The strings around such an anchor
+are then sorted as they are, and each is compared with its neighbour alone.
 
 Defined results: lengths and positions are in UTF-8 bytes; a null text is empty;
 texts shorter than the minimum keep everything; rows that share an id are one
@@ -27,6 +29,7 @@ another's equals, and none loses anything to the others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -42,6 +45,7 @@ SPREAD = LENGTH - GRAM + 1  # strings to choose from, and the most starts in one
 BASE_STEP = 0x5851F42D4C957F2D  # sets the anchors of neighbouring texts apart
 SCAN_BYTES = 1_000_000
 INDEX_ROWS = 4_000  # stretches per index; small ones stay in the processor's cache
+INDEX_DISTINCT = 16_000  # distinct stretches kept of one anchor, at about 5 KB each in an index
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -217,21 +221,70 @@ def mark(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return spans, kept
 
 
-def _mark_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The repeated spans of stretches that come sorted by anchor, then document."""
+def _mark_repeats(batches: Iterator[pd.DataFrame], index_distinct: int = INDEX_DISTINCT) -> Iterator[pd.DataFrame]:
+    """The repeated spans of stretches that come sorted by anchor, then document.
+
+    Stretches of an anchor with too many distinct ones are handed on with their
+    bytes; those that only stand for an earlier document start at -1.
+    """
     waiting: list[pd.DataFrame] = []
     size = 0
+    crowded = None  # the anchor whose stretches are handed on
+
+    def handed_on(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[["doc_id", "start", "bytes"]].assign(end=-1)
+
     for batch in batches:
         for i in range(0, len(batch), INDEX_ROWS):
-            waiting.append(batch.iloc[i : i + INDEX_ROWS])
-            size += len(waiting[-1])
+            rows = batch.iloc[i : i + INDEX_ROWS]
+            if crowded is not None:
+                passing = rows["anchor"] == crowded
+                yield handed_on(rows[passing])
+                rows = rows[~passing]
+            if rows.empty:
+                continue
+            crowded = None
+            waiting.append(rows)
+            size += len(rows)
             if size >= INDEX_ROWS:
                 spans, kept = mark(pd.concat(waiting, ignore_index=True))
-                yield spans
-                waiting = [kept[kept["anchor"] == waiting[-1]["anchor"].iat[-1]]]  # later rows may have the last anchor too
-                size = 0
+                yield spans.assign(bytes=None)
+                last = rows["anchor"].iat[-1]
+                waiting, size = [kept[kept["anchor"] == last]], 0  # later rows may have the last anchor too
+                if len(waiting[0]) > index_distinct:
+                    yield handed_on(waiting.pop())
+                    crowded = last
     if size:
-        yield mark(pd.concat(waiting, ignore_index=True))[0]
+        yield mark(pd.concat(waiting, ignore_index=True))[0].assign(bytes=None)
+
+
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each 50-byte string of some stretches, with its own start."""
+    for batch in batches:
+        for i in range(0, len(batch), INDEX_ROWS):
+            rows = batch.iloc[i : i + INDEX_ROWS]
+            counts = rows["bytes"].map(len).to_numpy() - LENGTH + 1
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = np.repeat(rows["start"].to_numpy(), counts)
+            strings = [b[k : k + LENGTH] for b, n in zip(rows["bytes"], counts.tolist()) for k in range(n)]
+            ids = np.repeat(rows["doc_id"].to_numpy(), counts)
+            yield pd.DataFrame({"string": pd.Series(strings, dtype=object), "doc_id": ids, "start": np.where(starts < 0, -1, starts + nth)})
+
+
+def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The spans of strings that an earlier document has, from rows sorted by string, then document."""
+    string = first = None  # the last string met, and the first document that has it
+    for batch in batches:
+        if batch.empty:
+            continue
+        strings, docs, starts = (batch[c].to_numpy() for c in ("string", "doc_id", "start"))
+        heads = np.flatnonzero(np.r_[True, strings[1:] != strings[:-1]])
+        firsts = docs[heads]
+        if strings[0] == string:
+            firsts[0] = first
+        string, first = strings[-1], firsts[-1]
+        later = (docs > np.repeat(firsts, np.diff(np.r_[heads, len(docs)]))) & (starts >= 0)
+        yield pd.DataFrame({"doc_id": docs[later], "start": starts[later], "end": starts[later] + LENGTH})
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -253,7 +306,7 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, index_distinct: int = INDEX_DISTINCT) -> DataFrame:
     """Each document without the bytes of any 50-byte string that an earlier document has too.
 
     Returns doc_id, kept (binary), n_bytes, n_removed and n_spans.
@@ -264,7 +317,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = materialize(shared, "shared-anchors")
     cut = docs.join(shared, "doc_id").mapInPandas(_cut_out, "anchor long, doc_id long, start long, bytes binary")
     met = cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    spans = met.mapInPandas(_mark_repeats, "doc_id long, start long, end long")
-    marks = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = met.mapInPandas(partial(_mark_repeats, index_distinct=index_distinct), "doc_id long, start long, end long, bytes binary")
+    in_index = F.col("bytes").isNull()
+    marks = spans.groupBy("doc_id").agg(
+        F.collect_list(F.when(in_index, F.col("start"))).alias("starts"),
+        F.collect_list(F.when(in_index, F.col("end"))).alias("ends"),
+        F.collect_list(F.when(~in_index, F.struct("start", "bytes"))).alias("crowded"),
+    )
     marks = materialize(marks, "repeated-spans")
+    crowded = marks.where(F.size("crowded") > 0).select("doc_id", F.inline("crowded"))
+    marks = marks.drop("crowded")
+    if not crowded.isEmpty():
+        strings = crowded.mapInPandas(_strings, "string binary, doc_id long, start long")
+        met = strings.repartition("string").sortWithinPartitions("string", "doc_id")
+        more = met.mapInPandas(_repeated_strings, "doc_id long, start long, end long")
+        more = more.groupBy("doc_id").agg(F.collect_list("start").alias("more_starts"), F.collect_list("end").alias("more_ends"))
+        both = lambda a, b: F.concat(a, F.coalesce(b, F.array().cast("array<long>"))).alias(a)
+        marks = marks.join(more, "doc_id", "left").select("doc_id", both("starts", "more_starts"), both("ends", "more_ends"))
+        marks = materialize(marks, "repeated-spans")
     return docs.join(marks, "doc_id", "left").mapInPandas(_remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
