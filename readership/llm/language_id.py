@@ -7,8 +7,9 @@ Pieces never cross words, hence a text's likelihood is the product over its
 words, and each distinct word is scored once per task.
 
 The piece probabilities are relative frequencies of every occurrence of a piece
-in a bounded sample of labelled texts, smoothed by one occurrence each, with
-single characters outside the vocabulary sharing one further entry.
+in a sample of labelled texts, smoothed by one occurrence each, with single
+characters outside the vocabulary sharing one further entry. The sample is
+bounded for each language by itself, so that rare ones are learnt too.
 
 Defined results: words are runs of letters, lower-cased; a null text or one
 without letters is ``und`` with score 0, as is every text if nothing was
@@ -127,10 +128,12 @@ class LanguageModel:
 def train(labelled: DataFrame, vocabulary_file: str, sample_documents: int = 5_000) -> LanguageModel:
     """Learns a model from (doc_id, text, lang) rows without nulls.
 
-    About ``sample_documents`` of them are used, chosen by a hash of the id.
+    About ``sample_documents`` of each language are used, chosen by a hash of
+    the id, or all where there are no more.
     """
-    share = min(1.0, sample_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    shares = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample_documents / r["n"])))).cast("map<string,double>")
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(vocabulary_file)
