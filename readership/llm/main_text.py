@@ -30,7 +30,7 @@ WINDOW = 3  # lines in a block; fewer blank lines than this do not end a passage
 
 # Comments, declarations, elements whose content is no text, and tags with their attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<svg\b[^>]*+(?<=/)>"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)/?>""",
     re.DOTALL | re.IGNORECASE,
