@@ -4,9 +4,9 @@ A BPE merge can only join two bytes that stand side by side inside some token.
 Where two neighbouring bytes of a text never do so in any token of the
 vocabulary, every encoding has a token boundary, so the text can be cut there
 and the fragments encoded on their own. Most fragments are words that come
-again and again; each distinct one is encoded once and its ids are copied to every place
-it stands in, which is faster than feeding whole texts to the tokenizer, with
-identical ids. Fragments of a group of texts are told apart by 64-bit hashes.
+again and again; each distinct one is encoded once and its ids are copied to
+every place it stands in, which is faster than feeding whole texts to the
+tokenizer, with identical ids.
 
 Defined results: a null or empty text has no ids and decodes to the empty
 string; a fragment without any certain cut, however long, is encoded whole.
@@ -15,10 +15,10 @@ string; a fragment without any certain cut, however long, is encoded whole.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,18 +26,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from readership.llm.windows import span_hashes
-
-ID_TYPE = np.dtype("<u4")
+from readership.llm.fragments import ID_TYPE, FragmentMemory, certain_cuts, grouped, split_ids
 
 # Fragments remembered per task; beyond it the table starts anew. It bounds memory, not results.
 REMEMBERED_FRAGMENTS = 600_000
 
-GROUP_BYTES = 2_000_000  # texts encoded together
-
 # White space that the pre-tokenizer's \s matches: single bytes, and code points of longer characters.
 ASCII_SPACE = [9, 10, 11, 12, 13, 32]
 WIDE_SPACE = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -54,36 +51,25 @@ def _byte_alphabet() -> dict[str, int]:
 class ForcedBoundaryCodec:
     """Encodes and decodes texts with one byte-level BPE tokenizer file."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS):
-        self._remembered = remembered
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         splitter = spec.get("pre_tokenizer") or {}
         if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or spec.get("normalizer"):
             raise ValueError("forced boundaries need a byte-level tokenizer without prefix space or normalizer")
         alphabet = _byte_alphabet()
+        self._stand_ins = {b: c for c, b in alphabet.items()}
         self.token_bytes = {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items()}
         self.token_bytes |= {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
-        self._cut_between = self._certain_cuts()
-        self._known: dict[bytes, bytes] = {}
-
-    def _certain_cuts(self) -> np.ndarray:
-        """For each pair of bytes, whether a text may be cut between them.
-
-        Besides pairs found inside tokens, three kinds of pairs are kept whole
-        because the pre-tokenizer looks across them: after white space, before
-        an apostrophe, and within a character.
-        """
-        cut = np.ones((256, 256), dtype=bool)
-        for token in self.token_bytes.values():
-            cut[list(token[:-1]), list(token[1:])] = False
-        cut[ASCII_SPACE, :] = False
-        cut[:, ord("'")] = False
-        cut[:, 0x80:0xC0] = False
-        return cut
+        # Besides pairs inside tokens, two kinds stay whole because the pre-tokenizer looks across them:
+        # after white space, and before an apostrophe.
+        self._cut_between = certain_cuts(list(self.token_bytes.values()))
+        self._cut_between[ASCII_SPACE, :] = self._cut_between[:, ord("'")] = False
+        self._memory = FragmentMemory(self._encode_fragments, remembered)
 
     def cuts(self, raw: np.ndarray) -> np.ndarray:
         """The certain boundaries inside some bytes of text, each by the byte after it."""
@@ -93,51 +79,25 @@ class ForcedBoundaryCodec:
             cuts = cuts[~_ENDS_WIDE_SPACE[raw[cuts - 2], before]]
         return cuts
 
+    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
+        """The ids of each fragment. Those that are one word to the pre-tokenizer go straight to the merges."""
+        texts = [f.decode() for f in fragments]
+        words = [LATIN_WORD.fullmatch(t) is not None for t in texts]
+        others = self._tokenizer.encode_batch_fast([t for t, w in zip(texts, words) if not w], add_special_tokens=False)
+        rest, merge, stand_ins = iter(others), self._tokenizer.model.tokenize, self._stand_ins
+        return [
+            array("I", [t.id for t in merge(f.decode("latin-1").translate(stand_ins))] if w else next(rest).ids).tobytes()
+            for f, w in zip(fragments, words)
+        ]
+
+    def encode_group(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts one after another, and the number of ids before each text and after the last."""
+        return self._memory.encode(texts, self.cuts)
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        out, group, size = [], [], 0
-        for text in texts:
-            group.append((text or "").encode())
-            size += len(group[-1])
-            if size >= GROUP_BYTES:
-                out += self._encode_group(group)
-                group, size = [], 0
-        return out + self._encode_group(group)
-
-    def _encode_group(self, texts: list[bytes]) -> list[bytes]:
-        """Encodes the distinct fragments of some texts and lays their ids out in the texts' order."""
-        joined = b"".join(texts)
-        if not joined:
-            return [b""] * len(texts)
-        raw = np.frombuffer(joined, dtype=np.uint8)
-        text_ends = np.cumsum([len(t) for t in texts])
-        edge = np.zeros(len(raw) + 1, dtype=bool)
-        edge[self.cuts(raw)] = edge[text_ends] = edge[0] = True
-        edges = np.flatnonzero(edge)
-        starts, ends = edges[:-1], edges[1:]
-        _, first, which = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
-        found = self._encode_fragments([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
-        ids = np.frombuffer(b"".join(found), dtype=ID_TYPE)
-        lengths = np.array([len(f) for f in found]) // ID_TYPE.itemsize
-        offsets = np.cumsum(lengths) - lengths
-        after = np.cumsum(lengths[which])  # ids up to the end of each fragment
-        places = np.repeat(offsets[which] - after + lengths[which], lengths[which]) + np.arange(after[-1])
-        laid = ids[places].tobytes()
-        stops = np.r_[0, after][np.searchsorted(edges, np.r_[0, text_ends])] * ID_TYPE.itemsize
-        return [laid[a:b] for a, b in pairwise(stops.tolist())]
-
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, fragments))
-        new = [f for f, ids in zip(fragments, found) if ids is None]
-        if new:
-            encodings = self._tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-            learnt = [array("I", e.ids).tobytes() for e in encodings]
-            if len(self._known) + len(new) > self._remembered:
-                self._known.clear()
-            self._known.update(zip(new, learnt))
-            rest = iter(learnt)
-            found = [next(rest) if ids is None else ids for ids in found]
-        return found
+        groups = grouped([(text or "").encode() for text in texts])
+        return [ids for group in groups for ids in split_ids(*self.encode_group(group))]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids stored as by ``encode``; broken byte sequences become U+FFFD."""

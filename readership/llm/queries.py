@@ -6,13 +6,15 @@ tokenizer file is found in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readership.llm import bpe, containment, language_id, main_text, repeats, secrets, simhash, top_k, wavelet
-from readership.session import new_folder
+from readership.llm import alignment, bpe, containment, language_id, main_text, pieces, repeats, secrets, simhash, top_k, vector_codes, wavelet
+from readership.operators import join_lookup
+from readership.session import materialize, new_folder
 from readership.sources.tables import read_table
 
 END_ID = 2
@@ -23,6 +25,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    """The SentencePiece model that production corpora are encoded with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     file = tokenizer_file()
@@ -35,6 +42,26 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's count of SentencePiece ids with an end id, and digests of the ids and of the text decoded from them."""
+    file = piece_model_file()
+    ids = read_table(spark, root, "documents").select("doc_id", pieces.encoder(file, end=True)("text").alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoder(file)("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its SentencePiece tokens, and how usual its links are."""
+    found = alignment.align_tokens(read_table(spark, root, "documents"), tokenizer_file(), piece_model_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = materialize(found.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "alignment")
+    return alignment.link_statistics(stored, pieces.vocabulary_size(piece_model_file()))
+
+
 def token_shards(spark: SparkSession, root: str) -> DataFrame:
     """Documents written as wavelet-matrix shards and read back: place in the sequence, length and checksum."""
     path = new_folder(spark, "token-shards")
@@ -62,6 +89,20 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as four bytes, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    weights = top_k.integer_weights(F.col("embedding"), 1024).alias("weights")
+    usable = read_table(spark, root, "embeddings").select("vec_id", F.struct("label").alias("label"), weights).where("weights is not null")
+    vectors = vector_codes.comparable(materialize(usable, "integer-vectors"))
+    books = vector_codes.learn_codebooks(vectors, n_parts=4, n_entries=256, rounds=4)
+    coded = materialize(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    written = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return join_lookup(coded, by_label, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(written).alias("codebooks_sha256")
+    )
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = read_table(spark, root, "pages").select("page_id", "url", main_text.main_text("html").alias("text"))
@@ -88,7 +129,7 @@ def held_out() -> Column:
 def language_model(docs: DataFrame) -> language_id.LanguageModel:
     """A language model learnt from the labelled documents that are not held out."""
     labelled = docs.where(~held_out()).where("lang is not null and text is not null")
-    return language_id.train(labelled, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return language_id.train(labelled, piece_model_file())
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

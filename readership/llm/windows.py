@@ -7,23 +7,24 @@ A running sum therefore yields the hash of any window in two operations.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
+STEP = 1 << 16  # powers are kept up to here, and in steps of this size beyond
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``B**i`` and ``B**-i`` for i below ``n``."""
+@cache
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base**i`` and ``base**(STEP * i)`` for i below ``STEP``: a product of two gives any power up to ``STEP**2``."""
 
-    def series(base: int) -> np.ndarray:
-        out = np.full(n, base, dtype=np.uint64)
+    def series(factor: int) -> np.ndarray:
+        out = np.full(STEP, factor, dtype=np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out)
 
-    return series(BASE), series(pow(BASE, -1, 1 << 64))
+    return series(base), series(pow(base, STEP, 1 << 64))
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -35,11 +36,13 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of each span ``values[start:end]``."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    low, high = _powers(BASE)
+    n = len(values)
+    power = low[:n] if n <= STEP else np.multiply.outer(high[: -(-n // STEP)], low).reshape(-1)[:n]
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power, out=sums[1:])
+    low, high = _powers(pow(BASE, -1, 1 << 64))
+    return mix((sums[ends] - sums[starts]) * low[starts % STEP] * high[starts // STEP])
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
