@@ -15,14 +15,16 @@ shingle, leaves only the few document shingles that may belong to an item, so
 the joins see matches rather than the corpus; a full table lets more through
 and loses nothing.
 
-Defined results: words are runs of letters and digits, lower-cased (A-Z and
-whole characters beyond ASCII as they are); repeated shingles count once; items
+Defined results: words are runs of letters and digits of any script, lower-cased,
+so copies with other capitals, quotation marks or dashes match; repeated shingles count once; items
 of fewer words than a shingle are too short to tell and match nothing, as do
 null and empty ones; items that share an id are one item with all their shingles.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -31,21 +33,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readership.llm.fragments import grouped
 from readership.llm.windows import BASE, mix, span_hashes
+from readership.operators import join_lookup
 from readership.session import materialize
 
 TABLE_BITS = 24  # the bit table has 2**24 places, 2 MB
-GROUP_BYTES = 4_000_000  # texts scanned at a time
+GROUP_BYTES = 1_000_000  # texts scanned at a time
+SIGNS = re.compile(r"[^\x00-\x7f\w]+")  # beyond ASCII
 
-# Each byte's place in a word: A-Z lower-cased, letters, digits and bytes of longer characters kept, others 0.
+# Each byte's place in a word: letters, digits and bytes of longer characters kept, others 0.
 LETTERS = np.zeros(256, dtype=np.uint8)
 for _b in (*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(0x80, 0x100)):
     LETTERS[_b] = _b
-LETTERS[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = list(b"abcdefghijklmnopqrstuvwxyz")
+
+
+def plain(text: str | None) -> bytes:
+    """A text in lower case, with signs beyond ASCII as spaces."""
+    text = (text or "").lower()
+    return (text if text.isascii() else SIGNS.sub(" ", unicodedata.normalize("NFC", text))).encode()
 
 
 def shingle_hashes(texts: list[bytes], n_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The letters of some texts, and for each shingle the text it is in, its hash, and its span in the letters."""
+    """The letters of some ``plain`` texts, and for each shingle the text it is in, its hash, and its span in the letters."""
     letters = LETTERS[np.frombuffer(b"\0".join([*texts, b""]), dtype=np.uint8)]
     edges = np.diff(np.r_[False, letters != 0, False].astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
@@ -63,17 +73,17 @@ def _shingles(n_words: int, key: str, table: np.ndarray | None):
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, texts = batch[key].to_numpy(), [(t or "").encode() for t in batch["text"]]
-            group = np.cumsum([len(t) for t in texts]) // GROUP_BYTES if texts else np.zeros(0)
-            for g in np.unique(group):
-                at = np.flatnonzero(group == g)
-                letters, text, hashes, starts, ends = shingle_hashes([texts[i] for i in at], n_words)
+            done = 0
+            for texts in grouped(map(plain, batch["text"]), GROUP_BYTES):
+                keys = batch[key].to_numpy()[done : done + len(texts)]
+                done += len(texts)
+                letters, text, hashes, starts, ends = shingle_hashes(texts, n_words)
                 if table is not None:
                     place = hashes >> np.uint64(64 - TABLE_BITS)
                     kept = (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 != 0
                     text, hashes, starts, ends = text[kept], hashes[kept], starts[kept], ends[kept]
                 words = [b" ".join(letters[a:b].replace(b"\0", b" ").split()).decode() for a, b in zip(starts, ends)]
-                yield pd.DataFrame({key: keys[at][text], "shingle": pd.Series(words, dtype=object), "hash": hashes.view(np.int64)}).drop_duplicates()
+                yield pd.DataFrame({key: keys[text], "shingle": pd.Series(words, dtype=object), "hash": hashes.view(np.int64)}).drop_duplicates()
 
     return scan
 
@@ -118,11 +128,13 @@ def contained_items(docs: DataFrame, items: DataFrame, n_words: int = 5, thresho
     sized = sizes.select("item_id", signature_length(partition_top, threshold).alias("needed"))
     smallest = of_items.groupBy("item_id").agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
     signatures = smallest.join(sized, "item_id").select("item_id", F.explode(F.slice("hashes", F.lit(1), F.col("needed"))).alias("hash"))
-    candidates = hits.select("doc_id", "hash").join(signatures, "hash").select("doc_id", "item_id").distinct()
+    candidates = join_lookup(hits.select("doc_id", "hash"), signatures, "hash").select("doc_id", "item_id").distinct()
+    # Each hit of a document with candidates is counted for those of its shingle's items that are among them.
+    wanted = candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("wanted"))
+    having = of_items.groupBy("shingle").agg(F.collect_set("item_id").alias("having"))
+    matched = join_lookup(hits.select("doc_id", "shingle").join(wanted, "doc_id"), having, "shingle")
     common = (
-        hits.select("doc_id", "shingle")
-        .join(of_items.select("item_id", "shingle"), "shingle")
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
+        matched.select("doc_id", "shingle", F.explode(F.array_intersect("having", "wanted")).alias("item_id"))
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("shingle").alias("common"))
     )

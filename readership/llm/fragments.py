@@ -8,7 +8,7 @@ compared byte by byte.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ GROUP_BYTES = 2_000_000  # texts encoded together
 LONGEST_REMEMBERED = 64  # bytes; longer fragments rarely come again
 
 
-def grouped(texts: Sequence[bytes], size: int = GROUP_BYTES) -> Iterator[list[bytes]]:
+def grouped(texts: Iterable[bytes], size: int = GROUP_BYTES) -> Iterator[list[bytes]]:
     """The texts in order, in lists that close once they hold ``size`` bytes."""
     group, held = [], 0
     for text in texts:

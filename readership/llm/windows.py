@@ -12,6 +12,7 @@ from functools import cache
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
+PIECE = 1 << 20  # values worked on at a time, so that long texts take no more memory than their result
 STEP = 1 << 16  # powers are kept up to here, and in steps of this size beyond
 
 
@@ -35,7 +36,18 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of each span ``values[start:end]``."""
+    """The hash of each span ``values[start:end]``, for starts that rise."""
+    if len(values) <= PIECE or starts.ndim > 1:
+        return _span_hashes(values, starts, ends)
+    out = []
+    for some in np.split(np.arange(len(starts)), np.searchsorted(starts, range(PIECE, len(values), PIECE))):
+        if len(some):
+            own, upto = starts[some], ends[some]
+            out.append(_span_hashes(values[own[0] : upto.max()], own - own[0], upto - own[0]))
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *out])
+
+
+def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     low, high = _powers(BASE)
     n = len(values)
     power = low[:n] if n <= STEP else np.multiply.outer(high[: -(-n // STEP)], low).reshape(-1)[:n]
