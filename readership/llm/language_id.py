@@ -34,10 +34,11 @@ from sentencepiece import SentencePieceProcessor
 from readership.llm.windows import span_hashes
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+# Numerals that are no letters, such as superscripts, fractions and Roman ones.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 WORD_START = "▁"
-LONGEST_PIECE = 12  # characters, the start sign included
-REMEMBERED_WORDS = 250_000  # scores kept per task; beyond it they are worked out anew
+REMEMBERED_WORDS = 150_000  # scores kept per task; beyond it they are worked out anew
 SCORED_TOGETHER = 20_000  # words
 
 
@@ -47,7 +48,8 @@ class Pieces:
     def __init__(self, vocabulary_file: str):
         model = SentencePieceProcessor(model_file=vocabulary_file)
         pieces = {model.id_to_piece(i).lower() for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_byte(i))}
-        self.pieces = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and WORD.fullmatch(p.removeprefix(WORD_START) or "a"))
+        self.pieces = sorted(p for p in pieces if WORD.fullmatch(p.removeprefix(WORD_START) or "a"))
+        self.longest = max(map(len, self.pieces))
         hashes = np.concatenate([span_hashes(_codes(p), np.array([0]), np.array([len(p)])) for p in self.pieces])
         self._order = np.argsort(hashes)
         self._hashes = hashes[self._order]
@@ -87,7 +89,7 @@ def count_pieces(pieces: Pieces, words: list[str], weights: np.ndarray) -> np.nd
     counts = np.zeros(len(pieces))
     for at, codes in _words_by_length(words):
         n = codes.shape[1]
-        for length in range(1, min(n, LONGEST_PIECE) + 1):
+        for length in range(1, min(n, pieces.longest) + 1):
             starts = np.arange(len(at))[:, None] * n + np.arange(n - length + 1)
             found = pieces.find(codes.reshape(-1), length, starts)
             hit = found >= 0
@@ -114,10 +116,10 @@ class LanguageModel:
             for end in range(1, n + 1):
                 total = sum(
                     before[-length] * table[pieces.find(codes.reshape(-1), length, row + end - length)]
-                    for length in range(1, min(end, LONGEST_PIECE) + 1)
+                    for length in range(1, min(end, pieces.longest) + 1)
                 )
                 scale = total.max(axis=1, keepdims=True) if end % 8 == 0 else None
-                before = [*before[-LONGEST_PIECE + 1 :], total]
+                before = [*before[-pieces.longest + 1 :], total]
                 if scale is not None:
                     before = [b / scale for b in before]
                     out[at] += np.log(scale)
