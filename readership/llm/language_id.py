@@ -34,14 +34,21 @@ from sentencepiece import SentencePieceProcessor
 from readership.llm.windows import span_hashes
 
 UNDETERMINED = "und"
-# Numerals that are no letters, such as superscripts, fractions and Roman ones.
-NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 REMEMBERED_WORDS = 150_000  # scores kept per task; beyond it they are worked out anew
 SCORED_TOGETHER = 20_000  # words
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    words = WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    # \w also takes numerals that are no letters, such as superscripts, fractions and Roman ones.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 class Pieces:
     """The pieces of a vocabulary file, found in words by their hashes."""
 
@@ -141,7 +148,7 @@ def train(labelled: DataFrame, vocabulary_file: str, sample_documents: int = 5_0
         pieces = pieces_of(vocabulary_file)
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words = pd.Series(list(chain.from_iterable(WORD.findall(t.lower()) for t in texts)), dtype=object).value_counts()
+                words = pd.Series(list(chain.from_iterable(map(words_of, texts))), dtype=object).value_counts()
                 counts = count_pieces(pieces, list(words.index), words.to_numpy())
                 seen = np.flatnonzero(counts)
                 yield pd.DataFrame({"lang": lang, "piece": seen, "n": counts[seen]})
@@ -185,7 +192,7 @@ class TextScorer:
 
     def identify(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
         """The most likely language of each text, with its posterior probability."""
-        found = [WORD.findall(t.lower()) if t and self._model.languages else [] for t in texts]
+        found = [words_of(t) if t and self._model.languages else [] for t in texts]
         self._learn(set(chain.from_iterable(found)))
         out = []
         for words in found:
