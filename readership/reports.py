@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readership.plans import accounts as acc
 from readership.operators import filter_year
-from readership.plans import catalog, citations, demand, downloads, impact, profiles, reach, usage
+from readership.plans import catalog, citations, demand, downloads, impact, profiles, reach, related, usage
 from readership.session import materialize
 from readership.sources import read_table
 from readership.sources.head import scan_parquet_head
@@ -319,3 +319,16 @@ def wide_usage_count(spark: SparkSession, root: str) -> DataFrame:
 def platform_usage_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly platform usage per account and usage type."""
     return usage.platform_usage_monthly(usage.read_platform_usage_wide(spark, f"{root.rstrip('/')}/platform_usage_wide.parquet"))
+
+
+# --- related documents and titles -----------------------------------------------------
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of documents that share at least half of their references."""
+    return related.similar_documents(read_table(spark, root, "publications"))
+
+
+def title_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar catalogue title of each journal family whose ISSN the catalogue lacks."""
+    return related.title_matches(read_table(spark, root, "journal_families"), read_table(spark, root, "serial_sources"))
