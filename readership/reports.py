@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readership.plans import accounts as acc
 from readership.operators import filter_year
-from readership.plans import catalog, citations, demand, downloads, impact, profiles, reach, related, usage
+from readership.plans import catalog, citations, demand, downloads, impact, profiles, reach, related, sessions, usage
 from readership.session import materialize
 from readership.sources import read_table
 from readership.sources.head import scan_parquet_head
@@ -281,6 +281,11 @@ def event_title_report(spark: SparkSession, root: str) -> DataFrame:
     return downloads.event_title_report(read_table(spark, root, "usage_events"))
 
 
+def reading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Reading sessions of every user in the event log, with the distinct items in each."""
+    return sessions.reading_sessions(sessions.item_visits(read_table(spark, root, "usage_events")))
+
+
 def smaller_event_dataset(spark: SparkSession, root: str) -> DataFrame:
     """A 10,000-row cut of the event log, read from its leading files only."""
     n = 10000

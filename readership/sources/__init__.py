@@ -13,6 +13,7 @@ from readership.sources.files import (
     scan_month_range,
     scan_parquet,
     scan_parquet_schema,
+    scan_snapshots,
 )
 from readership.sources.jdbc import scan_jdbc, sink_jdbc_truncate
 from readership.sources.sinks import sink_csv, sink_json, sink_parquet
@@ -30,6 +31,7 @@ __all__ = [
     "scan_glob",
     "scan_jdbc",
     "scan_latest_snapshot",
+    "scan_snapshots",
     "scan_month_range",
     "scan_parquet",
     "scan_parquet_schema",

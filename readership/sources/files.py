@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readership.schemas import all_strings
@@ -151,6 +152,13 @@ def _parse_folder_date(name: str, date_format: str) -> date | None:
 SNAPSHOT_FORMATS = {"yyyyMMdd": "%Y%m%d", "yyyy-MM-dd": "%Y-%m-%d", "yyyyMM": "%Y%m", "yyyy-MM": "%Y-%m"}
 
 
+def dated_folders(spark: SparkSession, root: str, date_format: str = "yyyyMMdd") -> list[tuple[date, str]]:
+    """The child folders of ``root`` named by a date in ``date_format``, with that date, oldest first."""
+    py_format = SNAPSHOT_FORMATS.get(date_format, date_format)
+    found = [(_parse_folder_date(name, py_format), folder) for name, folder in child_folders(spark, root) if name[:1].isdigit()]
+    return sorted((dated for dated in found if dated[0] is not None), key=lambda dated: dated[0])
+
+
 def latest_snapshot(
     spark: SparkSession,
     root: str,
@@ -166,20 +174,29 @@ def latest_snapshot(
     marker check per candidate are read, on the driver. Raises
     ``FileNotFoundError`` when no candidate is complete.
     """
-    py_format = SNAPSHOT_FORMATS.get(date_format, date_format)
-    candidates = []
-    for name, folder in child_folders(spark, root):
-        if not name[:1].isdigit():
-            continue
-        parsed = _parse_folder_date(name, py_format)
-        if parsed is not None and (not_before is None or parsed >= not_before):
-            candidates.append((parsed, folder))
-    for _, folder in sorted(candidates, key=lambda c: c[0], reverse=True):
-        if exists(spark, folder, marker):
+    for taken, folder in reversed(dated_folders(spark, root, date_format)):
+        if (not_before is None or taken >= not_before) and exists(spark, folder, marker):
             return folder
     raise FileNotFoundError(f"no complete snapshot folder ({date_format} with {marker}) under {root}")
 
 
+def scan_snapshots(
+    spark: SparkSession, root: str, date_format: str = "yyyyMMdd", fmt: str = "parquet", marker: str = "_SUCCESS"
+) -> tuple[DataFrame, list[date]]:
+    """Reads all complete dated snapshots under ``root`` in one scan, and lists their dates, oldest first.
+
+    Each row has its snapshot's date as ``snapshot_date``, taken from the name of
+    the folder that its file lies in. Raises ``FileNotFoundError`` when no
+    snapshot is complete.
+    """
+    complete = [(taken, folder) for taken, folder in dated_folders(spark, root, date_format) if exists(spark, folder, marker)]
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot folder ({date_format} with {marker}) under {root}")
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    rows = spark.read.format(fmt).load([folder for _, folder in complete])
+    return rows.withColumn("snapshot_date", F.to_date(folder, date_format)), [taken for taken, _ in complete]
+
+
 def scan_latest_snapshot(
     spark: SparkSession,
     root: str,

@@ -9,14 +9,18 @@ from readership.streaming.events import (
     usage_events_dedup_stream,
     usage_events_ingest_stream,
 )
+from readership.streaming.sessions import compact_sessions, read_reading_sessions, reading_sessions_stream
 
 __all__ = [
+    "compact_sessions",
     "demand_monthly_stream",
     "download_events_stream",
     "monthly_downloads_stream",
     "read_demand_monthly",
     "read_ingested_events",
     "read_monthly_downloads",
+    "read_reading_sessions",
+    "reading_sessions_stream",
     "usage_events_dedup_stream",
     "usage_events_ingest_stream",
 ]
