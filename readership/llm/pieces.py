@@ -44,7 +44,7 @@ from readership.llm.fragments import ID_TYPE, FragmentMemory, certain_cuts, grou
 
 SPACE_SIGN = "▁"
 REMEMBERED_FRAGMENTS = 400_000  # per task; bounds memory, not results
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 
 
 class BacktrackingCodec:
