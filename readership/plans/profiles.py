@@ -50,7 +50,7 @@ def institution_year_profile(
         .select("sis_hq", "reading_countries")
         .distinct()
     )
-    documents = _institution_documents(affiliations, publications, year)
+    documents = affiliated_documents(affiliations, filter_year(publications, "pub_year", year))
     received = publications.select(F.explode("citations").alias("Eid")).groupBy("Eid").agg(F.count(F.lit(1)).alias("n"))
     one = F.lit(1).cast("long").alias("n")
     known = accounts.select("sis_hq").unionAll(affiliations.select("sis_hq")).select(parse_int("sis_hq", None, "long").alias("sis_hq"))
@@ -68,8 +68,8 @@ def institution_year_profile(
     return stacked.groupBy("sis_hq").agg(*map(total, FIGURES))
 
 
-def _institution_documents(affiliations: DataFrame, publications: DataFrame, year: int) -> DataFrame:
-    """Distinct (sis_hq, Eid) of one year's documents with an affiliation of the institution."""
+def affiliated_documents(affiliations: DataFrame, publications: DataFrame) -> DataFrame:
+    """Distinct (sis_hq, Eid) of the documents with an affiliation of the institution."""
     places = affiliations.select(parse_int("sis_hq", None, "long").alias("sis_hq"), F.col("affil_id").cast("string").alias("affil_id"))
-    links = filter_year(publications, "pub_year", year).select("Eid", F.explode(array_to_strings(F.col("Af.afid"))).alias("affil_id"))
+    links = publications.select("Eid", F.explode(array_to_strings(F.col("Af.afid"))).alias("affil_id"))
     return join_lookup(links, places.where("sis_hq is not null").distinct(), "affil_id").select("sis_hq", "Eid").distinct()

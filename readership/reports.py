@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readership.plans import accounts as acc
 from readership.operators import filter_year
-from readership.plans import catalog, citations, demand, downloads, impact, profiles, reach, related, sessions, usage
+from readership.plans import (
+    catalog, citations, demand, downloads, impact, influence, licensing, popular, profiles, reach, related, series, sessions, usage,
+)
 from readership.session import materialize
 from readership.sources import read_table
 from readership.sources.head import scan_parquet_head
 
+# Documents that the reports on single documents take, the last of which the corpus lacks.
+EXAMPLE_EIDS = [85000000000, 85000000009, 85000000018, 85000000027, 1]
+
 
 def _typed_report(spark: SparkSession, root: str) -> DataFrame:
     return demand.normalize_title_report(read_table(spark, root, "title_report"))
@@ -82,6 +87,22 @@ def turnaway_share(spark: SparkSession, root: str) -> DataFrame:
     return demand.turnaway_share(demand.demand_monthly_totals(_typed_report(spark, root)))
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Turnaways of every account and journal expected from 2023-09 to 2024-02."""
+    return series.demand_forecast(demand_monthly_totals(spark, root))
+
+
+def acquisition_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Journals each institution's readers were turned away from, with requests and its authors' citations."""
+    tables = (read_table(spark, root, t) for t in ("accounts", "serial_sources"))
+    return licensing.acquisition_candidates(demand_monthly_totals(spark, root), *tables, cited_source_titles(spark, root))
+
+
+def journals_read_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of journals that the same accounts use."""
+    return licensing.journals_read_together(demand_monthly_totals(spark, root))
+
+
 # --- catalogue ------------------------------------------------------------------------
 
 
@@ -234,8 +255,7 @@ def source_citation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_sources_by_eid(spark: SparkSession, root: str) -> DataFrame:
     """Sources of a fixed list of document ids."""
-    eids = [85000000000, 85000000009, 85000000018, 85000000027, 1]
-    return citations.document_sources_by_eid(read_table(spark, root, "publications"), eids)
+    return citations.document_sources_by_eid(read_table(spark, root, "publications"), EXAMPLE_EIDS)
 
 
 def source_impact_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -248,6 +268,16 @@ def source_prestige(spark: SparkSession, root: str) -> DataFrame:
     return impact.source_prestige(read_table(spark, root, "publications"))
 
 
+def citation_generations(spark: SparkSession, root: str) -> DataFrame:
+    """Citation steps from every document back to a fixed list of documents."""
+    return influence.citation_generations(read_table(spark, root, "publications"), EXAMPLE_EIDS)
+
+
+def institution_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, citations, h-index and relative citation impact of every institution."""
+    return influence.institution_impact_report(*(read_table(spark, root, t) for t in ("publications", "affiliations", "serial_sources")))
+
+
 # --- downloads ------------------------------------------------------------------------
 
 
@@ -281,6 +311,11 @@ def event_title_report(spark: SparkSession, root: str) -> DataFrame:
     return downloads.event_title_report(read_table(spark, root, "usage_events"))
 
 
+def top_items_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most downloaded items of every month and year."""
+    return popular.top_items_monthly(read_table(spark, root, "usage_events"))
+
+
 def reading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Reading sessions of every user in the event log, with the distinct items in each."""
     return sessions.reading_sessions(sessions.item_visits(read_table(spark, root, "usage_events")))
@@ -316,6 +351,11 @@ def account_usage_trend(spark: SparkSession, root: str) -> DataFrame:
     return usage.account_usage_trend(read_table(spark, root, "usage_facts"))
 
 
+def usage_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which an account's level of use changed lastingly, 2019-2023."""
+    return series.usage_breaks(monthly_usage(spark, root))
+
+
 def wide_usage_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the wide platform-usage file read under its declared schema."""
     return usage.row_count(usage.read_platform_usage_wide(spark, f"{root.rstrip('/')}/platform_usage_wide.parquet"))
