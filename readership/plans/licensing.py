@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,27 +52,40 @@ def acquisition_candidates(
 
 
 def journals_read_together(monthly: DataFrame, min_accounts: int = 5, min_share: float = 0.005) -> DataFrame:
-    """Sets of two or more journals that the same accounts use, found by FP-growth.
+    """Sets of two or more journals that the same accounts use.
 
     A set counts if at least ``min_accounts`` accounts, and at least the share
     ``min_share`` of all, use every journal in it. ``lift`` compares their
     number with what it would be if accounts chose each journal independently.
     ``monthly`` is the output of ``demand_monthly_totals``; journals with
     requests served are used, rows without an ISSN are left out.
+
+    Sets grow by one journal at a time: two sets of an account that differ in
+    their last journal only make a larger one. Sets that too few accounts use
+    are dropped at once, since no larger one could count. Accounts with very
+    many journals are spread over several tasks.
     """
-    used = monthly.where("total_fta > 0 and issn != ''")
-    baskets = materialize(used.groupBy("account_id").agg(F.collect_set("issn").alias("items")), "journals-used")
-    n = baskets.count()
-    # Half an account less than the limit, so that rounding cannot move it.
-    limit = max(min_accounts, -int(-n * min_share // 1)) - 0.5
-    if n < limit:
-        return baskets.select(F.col("items").alias("journals"), F.lit(0).cast("long").alias("accounts"), F.lit(0.0).alias("lift")).limit(0)
-    found = FPGrowth(itemsCol="items", minSupport=limit / n).fit(baskets).freqItemsets
-    sets = materialize(found.select(F.array_sort("items").alias("journals"), F.col("freq").alias("accounts")), "journal-sets")
-    single = sets.where("size(journals) = 1").select(F.col("journals")[0].alias("issn"), (F.col("accounts") / n).alias("share"))
-    members = sets.where("size(journals) > 1").withColumn("issn", F.explode("journals"))
+    used = monthly.where("total_fta > 0 and issn != ''").select("account_id", "issn").distinct()
+    used = materialize(used.select("account_id", F.array().cast("array<string>").alias("head"), F.col("issn").alias("last")), "journals-used")
+    n = used.select("account_id").distinct().count()
+    limit = max(min_accounts, math.ceil(n * min_share - 1e-9))
+
+    levels, candidates = [], used
+    while True:
+        counts = candidates.groupBy("head", "last").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= limit)
+        levels.append(materialize(counts, "journal-sets"))
+        if levels[-1].isEmpty():
+            break
+        kept = candidates.join(levels[-1].drop("accounts"), ["head", "last"]).select(F.struct("account_id", "head").alias("group"), "last")
+        kept = materialize(kept, "set-users")
+        larger = join_lookup(kept, kept.withColumnRenamed("last", "next"), "group").where("last < next")
+        head = F.concat("group.head", F.array("last")).alias("head")
+        candidates = larger.select("group.account_id", head, F.col("next").alias("last"))
+
+    single = levels[0].select(F.col("last").alias("issn"), (F.col("accounts") / n).alias("share"))
+    sets = reduce(DataFrame.union, levels[1:] or levels).select(F.concat("head", F.array("last")).alias("journals"), "accounts")
     return (
-        join_lookup(members, single, "issn")
+        join_lookup(sets.withColumn("issn", F.explode("journals")), single, "issn")
         .groupBy("journals", "accounts")
         .agg(F.product("share").alias("by_chance"))
         .select("journals", "accounts", (F.col("accounts") / n / F.col("by_chance")).alias("lift"))
