@@ -10,6 +10,9 @@ An element marked as the article stands apart from what surrounds it, also
 inside furniture, and an element named as furniture that holds most of the
 page's text is a wrapper around it, not furniture. Furniture between blocks of
 one text does not end a passage, and sibling parts of an article are joined.
+Within an article some names leave open whether a part is furniture: "related"
+may be a list of links or the related work. There the text decides: the part
+stays if its lines surge like those of the article around it.
 
 Defined results: a null or empty page, and one without text, give the empty
 string; of passages equally long the first is taken; an unclosed element ends
@@ -48,6 +51,8 @@ FURNITURE_WORDS = set(
     "header footer sidebar aside widget related recommended share sharing social newsletter subscribe signup cookie "
     "cookies consent notice notices alert popup modal overlay comment comments discussion disqus replies login form".split()
 )
+# Those of them that parts of an article's text are named with too.
+OPEN_WORDS = set("related recommended share sharing social discussion form header footer navigation menu".split())
 # Words that mark a class name as describing the page's layout, such as "with-sidebar".
 LAYOUT_WORDS = set("with without has no main content layout".split())
 ARTICLES = ("article", "main")
@@ -71,18 +76,24 @@ def is_furniture(tag: str, attributes: str, in_article: bool = False) -> bool:
         return not (tag == "header" and in_article)
     if not attributes or tag in ("html", "body", "main") or (tag == "article" and not in_article):
         return False
+    named = FURNITURE_WORDS - OPEN_WORDS if in_article else FURNITURE_WORDS
+    return has_name(attributes, named, FURNITURE_ROLES) or bool(HIDDEN.search(attributes))
+
+
+def has_name(attributes: str, named: set[str], roles: set[str]) -> bool:
+    """Whether a class name or id holds one of the words ``named``, or the role is one of ``roles``."""
     for name, *values in NAMED.findall(attributes):
         for token in "".join(values).split():
             words = {w.lower() for w in WORDS.findall(token)}
-            if words & (FURNITURE_ROLES if name.lower() == "role" else FURNITURE_WORDS) and not words & LAYOUT_WORDS:
+            if words & (roles if name.lower() == "role" else named) and not words & LAYOUT_WORDS:
                 return True
-    return bool(HIDDEN.search(attributes))
+    return False
 
 
 class Element:
     """An element of a page, with what it and the elements in it hold."""
 
-    __slots__ = ("tag", "attributes", "parent", "prose", "titles", "remark", "articles", "around", "depth", "article", "furniture", "first_line", "last_line")
+    __slots__ = ("tag", "attributes", "parent", "prose", "titles", "remark", "articles", "around", "depth", "article", "furniture", "open", "first_line", "last_line")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
@@ -94,6 +105,7 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.article: Element | None = None  # the article it belongs to
         self.furniture = False
+        self.open: Element | None = None  # the part of an article around it whose name leaves open what it is
         self.first_line, self.last_line = math.inf, -1  # of its text blocks
 
 
@@ -159,12 +171,14 @@ def place(elements: list[Element]) -> None:
     """
     page = elements[0]
     for e in elements[1:]:
-        e.article, e.furniture = e.parent.article, e.parent.furniture
+        e.article, e.furniture, e.open = e.parent.article, e.parent.furniture, e.parent.open
         if e.tag in ARTICLES and (e.furniture or e.article is None):
             if not (e.furniture and e.remark):
-                e.article, e.furniture = e, False
+                e.article, e.furniture, e.open = e, False, None
         elif not e.furniture and is_furniture(e.tag, e.attributes, e.article is not None):
             e.furniture = not holds_the_page(e, page)
+        elif e.article is not None and e.open is None and has_name(e.attributes, OPEN_WORDS, set()):
+            e.open = e
 
 
 def passages(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]:
@@ -180,6 +194,27 @@ def passages(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]:
     return found
 
 
+def density(lengths: list[int], window: int = WINDOW) -> list[float]:
+    """The mean text length of a line in each window that slides along the lines."""
+    blocks = (lengths[i : i + window] for i in range(max(len(lengths) - window, 0) + 1))
+    return [sum(block) / max(len(block), 1) for block in blocks]
+
+
+def without_sparse_parts(lines: list[tuple[str, Element]], article: list[int]) -> list[int]:
+    """An article's lines without the openly named parts in which the text never surges.
+
+    It surges where a window's lines are at least a quarter as long as is usual
+    in the rest of the article. Parts that are mostly links are left out too.
+    """
+    parts: dict[Element | None, list[int]] = {None: []}
+    for i in article:
+        parts.setdefault(lines[i][1].open, []).append(len(lines[i][0]))
+    usual = density(parts.pop(None))
+    least = sum(usual) / len(usual) / 4
+    sparse = {part for part, lengths in parts.items() if max(density(lengths)) < least or 2 * part.prose <= sum(lengths)}
+    return [i for i in article if lines[i][1].open not in sparse]
+
+
 def is_text_block(element: Element) -> bool:
     """Whether an element is part of the text of its parent, not a section with a name."""
     return element.tag in TEXT_BLOCKS or (element.tag in PLAIN and not kind(element)[1])
@@ -244,6 +279,7 @@ def extract(html: str | None) -> str:
                 outside += [None] * WINDOW
             articles.setdefault(e.article, []).append(i)
 
+    articles = {article: without_sparse_parts(lines, numbers) for article, numbers in articles.items()}
     lengths = [0 if i is None else len(lines[i][0]) for i in outside]
     found = [[i for i in outside[a:b] if i is not None] for a, b in passages(lengths)] + list(articles.values())
     longest = max(sorted(found), key=lambda part: sum(len(lines[i][0]) for i in part), default=[])
