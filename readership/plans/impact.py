@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readership.functions import parse_int
-from readership.session import materialize
+from readership.session import discard, materialize
 
 
 def source_impact_factors(raw: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def source_prestige(raw: DataFrame, follow: float = 0.85, tolerance: float = 1e-
     )
     n = out.count()
     prestige = out.select(F.col("citing").alias("source"), F.lit(1 / max(n, 1)).alias("prestige"))
-    change = 1.0
+    change, stored = 1.0, None
     while n and change > tolerance:
         handed = materialize(
             shares.join(prestige.withColumnRenamed("source", "citing"), "citing")
@@ -95,9 +95,13 @@ def source_prestige(raw: DataFrame, follow: float = 0.85, tolerance: float = 1e-
                 F.sum(F.when(F.col("citing") == F.col("cited"), F.col("prestige"))).alias("before"),
             )
         )
+        if stored is not None:
+            discard(stored)
+        stored = handed
         rest = (1 - handed.agg(F.sum("handed")).first()[0]) / n
         now = F.col("handed") + rest
         change = handed.agg(F.max(F.abs(now / F.col("before") - 1))).first()[0]
         prestige = handed.select("source", now.alias("prestige"))
+    discard(shares)
     received = links.groupBy(F.col("cited").alias("source")).agg(F.sum("citations").alias("citations"))
     return received.join(prestige, "source").select(F.col("source").cast("string").alias("source_id"), "citations", "prestige")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from readership.functions import parse_int
 from readership.operators import join_lookup
 from readership.plans.profiles import affiliated_documents
-from readership.session import materialize, new_folder
+from readership.session import discard, materialize, new_folder
 
 
 def citation_generations(publications: DataFrame, start: Sequence[int]) -> DataFrame:
@@ -33,6 +33,7 @@ def citation_generations(publications: DataFrame, start: Sequence[int]) -> DataF
         last = spark.read.schema("eid long").parquet(f"{found}/steps={steps}")
         reached = spark.read.schema("eid long, steps int").parquet(found)
         if last.isEmpty():
+            discard(links)
             return reached
         citing = join_lookup(links, last.withColumnRenamed("eid", "cited"), "cited").select("eid").distinct()
         generation, steps = citing.join(reached, "eid", "left_anti"), steps + 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from readership.functions import parse_int
 from readership.operators import join_lookup
 from readership.plans.demand import DEFAULT_AS_OF, Month, account_institutions
-from readership.session import materialize
+from readership.session import discard, materialize
 
 
 def acquisition_candidates(
@@ -70,14 +70,17 @@ def journals_read_together(monthly: DataFrame, min_accounts: int = 5, min_share:
     n = used.select("account_id").distinct().count()
     limit = max(min_accounts, math.ceil(n * min_share - 1e-9))
 
-    levels, candidates = [], used
+    levels, candidates, users = [], used, used
     while True:
         counts = candidates.groupBy("head", "last").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= limit)
         levels.append(materialize(counts, "journal-sets"))
         if levels[-1].isEmpty():
+            discard(users)
             break
         kept = candidates.join(levels[-1].drop("accounts"), ["head", "last"]).select(F.struct("account_id", "head").alias("group"), "last")
         kept = materialize(kept, "set-users")
+        discard(users)
+        users = kept
         larger = join_lookup(kept, kept.withColumnRenamed("last", "next"), "group").where("last < next")
         head = F.concat("group.head", F.array("last")).alias("head")
         candidates = larger.select("group.account_id", head, F.col("next").alias("last"))

@@ -5,12 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readership.sources.filesystem import file_system, hadoop_path
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # folders written by materialize in this process
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which driver and executors share.
@@ -54,4 +59,18 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Deletes the files of a DataFrame that ``materialize`` returned.
+
+    Call it once everything computed from the copy has been stored in turn, as
+    in a loop whose every step needs only the step before. Other DataFrames,
+    and copies discarded already, are left alone.
+    """
+    path = _copies.pop(copy, None)
+    if path:
+        file_system(copy.sparkSession, path).delete(hadoop_path(copy.sparkSession, path), True)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from readership import reports
 from readership.plans import accounts, downloads, impact
 from readership.schemas import USAGE_EVENT_COLUMNS
+from readership.session import discard, materialize
 
 CORPUS = "Eid bigint, pub_year string, source struct<srcid:bigint>, citations array<bigint>"
 
@@ -79,3 +82,21 @@ def test_profile_agrees_with_single_reports(spark, sf001):
     assert profile.index.is_unique and profile.notna().all().all() and (profile.sum() > 0).all()
     reach = reports.country_reach_all(spark, sf001).where("content = 'all'").toPandas().set_index("sis_hq")["total"]
     assert profile["countries"][profile["countries"] > 0].to_dict() == reach[reach > 0].to_dict()
+
+
+def test_only_what_the_result_reads_stays_stored(spark, corpus):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    found = impact.source_prestige(corpus)
+    read = {path.removeprefix("file:").removeprefix(folder).split("/")[1] for path in found.inputFiles()}
+    assert found.count() == 3 and {name for name in os.listdir(folder) if name not in before} == read
+
+
+def test_discard_leaves_other_data_alone(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(3).write.parquet(path)
+    table = spark.read.parquet(path)
+    discard(table)
+    copy = materialize(table)
+    discard(copy.select("id"))
+    assert table.count() == copy.count() == 3
