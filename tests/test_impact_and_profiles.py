@@ -88,7 +88,7 @@ def test_only_what_the_result_reads_stays_stored(spark, corpus):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(folder))
     found = impact.source_prestige(corpus)
-    read = {path.removeprefix("file:").removeprefix(folder).split("/")[1] for path in found.inputFiles()}
+    read = {os.path.basename(os.path.dirname(path)) for path in found.inputFiles()}
     assert found.count() == 3 and {name for name in os.listdir(folder) if name not in before} == read
 
 
