@@ -91,7 +91,8 @@ def near_links(nodes: DataFrame, distance: int = 3) -> DataFrame:
     filed = nodes.select(F.explode(F.array(*(h + (i << 32) for i, h in enumerate(halves)))).alias("key"))
     sizes = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
-    met = looked.join(sizes, "key").select(
+    # Each fingerprint stands in dozens of lookups, which Spark's size estimates leave out: neither side may be broadcast.
+    met = looked.join(sizes.hint("merge"), "key").select(
         "key", "fp", "own", F.pmod(F.xxhash64("fp"), chunks).alias("home"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk")
     )
 
