@@ -7,6 +7,10 @@ prefixes meet in a join, so a frequent element brings sets together only where
 nearly nothing else is in them. The smaller set of a pair needs a shorter prefix
 than the larger one; sets differing too much in size are left out in the join.
 Candidates are then compared whole.
+
+Every table here grows with the sets, and most are made by taking arrays apart,
+which Spark's size estimates leave out. So all joins sort and merge: none sends
+a whole side to every machine.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """
     elements = sets.select("id", "side", F.explode("elements").alias("element"))
     frequency = elements.groupBy("element").agg(F.count(F.lit(1)).alias("frequency"))
-    ordered = join_lookup(elements, frequency, "element").groupBy("id", "side").agg(
+    ordered = join_lookup(elements, frequency.hint("merge"), "element").groupBy("id", "side").agg(
         F.array_sort(F.collect_list(F.struct("frequency", "element"))).alias("ordered")
     )
     ranked = materialize(ordered.select("id", "side", F.size("ordered").alias("size"), F.col("ordered.element").alias("elements")), "ranked-sets")
@@ -48,10 +52,11 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     smaller = prefixes("_a", _at_least(2 * threshold / (1 + threshold), F.col("size")))
     in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
     other_side = F.coalesce(F.col("side_a") != F.col("side_b"), F.lit(True))
-    met = join_lookup(larger, smaller, "element").where(in_order & other_side & (F.col("size_a") >= _at_least(threshold, F.col("size_b"))))
+    met = join_lookup(larger, smaller.hint("merge"), "element").where(in_order & other_side & (F.col("size_a") >= _at_least(threshold, F.col("size_b"))))
     candidates = met.select("id_a", "id_b").distinct()
     for side in ("a", "b"):
-        candidates = join_lookup(candidates, ranked.select(F.col("id").alias(f"id_{side}"), F.col("elements").alias(side)), f"id_{side}")
+        whole = ranked.select(F.col("id").alias(f"id_{side}"), F.col("elements").alias(side))
+        candidates = join_lookup(candidates, whole.hint("merge"), f"id_{side}")
     shared = F.size(F.array_intersect("a", "b")).cast("long")
     compared = candidates.select("id_a", "id_b", shared.alias("shared"), (F.size("a") + F.size("b") - shared).alias("either"))
     similarity = F.col("shared") / F.col("either")

@@ -22,13 +22,13 @@ def similar_documents(publications: DataFrame, threshold: float = 0.5) -> DataFr
     documents = publications.select("Eid", references).where(F.size("elements") > 0)
     lists = materialize(documents.groupBy("elements").agg(F.min("Eid").alias("id")), "reference-lists")
     members = materialize(
-        join_lookup(documents, lists, "elements").select("id", "Eid", F.size("elements").cast("long").alias("shared")), "list-members"
+        join_lookup(documents, lists.hint("merge"), "elements").select("id", "Eid", F.size("elements").cast("long").alias("shared")), "list-members"
     )
     alike = similar_sets(lists.select("id", "elements", F.lit(None).cast("string").alias("side")), threshold)
     of_a, of_b = (members.select(F.col("id").alias(f"id_{s}"), F.col("Eid").alias(s)) for s in ("a", "b"))
-    across = join_lookup(join_lookup(alike, of_a, "id_a"), of_b, "id_b").select("a", "b", "shared", "similarity")
+    across = join_lookup(join_lookup(alike, of_a.hint("merge"), "id_a"), of_b.hint("merge"), "id_b").select("a", "b", "shared", "similarity")
     others = members.select("id", F.col("Eid").alias("b"))
-    within = join_lookup(members.withColumnRenamed("Eid", "a"), others, "id").where("a < b").select("a", "b", "shared", F.lit(1.0).alias("similarity"))
+    within = join_lookup(members.withColumnRenamed("Eid", "a"), others.hint("merge"), "id").where("a < b").select("a", "b", "shared", F.lit(1.0).alias("similarity"))
     pairs = across.union(within)
     return pairs.select(F.least("a", "b").alias("eid_a"), F.greatest("a", "b").alias("eid_b"), "shared", "similarity")
 

@@ -130,3 +130,10 @@ def test_documents_with_one_reference_list_are_all_paired(spark):
     found = similar_documents(spark.createDataFrame(rows, "Eid long, citations array<long>"))
     same = {(a, b, 1, 1.0) for a in range(5) for b in range(a + 1, 5)}
     assert {tuple(r) for r in found.collect()} == same | {(a, 10, 1, 0.5) for a in range(5)}
+
+
+def test_similar_documents_broadcasts_no_side(spark):
+    rows = [(i, [i % 3, i % 5]) for i in range(20)]
+    found = similar_documents(spark.createDataFrame(rows, "Eid long, citations array<long>"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
