@@ -19,8 +19,10 @@ from readership.llm import bpe, containment, language_id, queries, secrets, simh
 from readership.session import materialize
 from readership.sources.tables import read_table
 
-# Python workers still hold memory of earlier stages when they encode, so they remember fewer fragments.
+# Python workers still hold memory of earlier stages when they encode, so they remember fewer fragments
+# and encode fewer texts together.
 REMEMBERED_FRAGMENTS = 150_000
+ENCODED_TOGETHER = 500_000  # bytes
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,7 +50,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's id and its token ids, as little-endian unsigned 32-bit integers, with their number."""
-    ids = docs.select("doc_id", bpe.encoder(queries.tokenizer_file(), REMEMBERED_FRAGMENTS)("text").alias("ids"))
+    ids = docs.select("doc_id", bpe.encoder(queries.tokenizer_file(), REMEMBERED_FRAGMENTS, ENCODED_TOGETHER)("text").alias("ids"))
     return ids.withColumn("n_tokens", bpe.token_count(F.col("ids")))
 
 

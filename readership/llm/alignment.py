@@ -37,6 +37,8 @@ from readership.llm.fragments import grouped
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 LINK_TYPE = np.dtype("<u4")
 NEARBY = 4  # ends compared one by one before striding
+ALIGNED_TOGETHER = 500_000  # bytes of texts, whose tokens of both kinds are held at a time
+COUNTED_TOGETHER = 1_000  # texts whose links are laid out at a time
 
 
 def shared_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +156,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         both = aligner(a_file, b_file)
         for batch in batches:
             done = 0
-            for texts in grouped([(t or "").encode() for t in batch["text"].to_pylist()]):
+            for texts in grouped(((t or "").encode() for t in batch["text"].to_pylist()), ALIGNED_TOGETHER):
                 found = both.align(texts)
                 yield found.add_column(0, "doc_id", batch["doc_id"].slice(done, len(texts)))
                 done += len(texts)
@@ -165,13 +167,20 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each link occurs in a task's texts."""
     links, counts = np.zeros(0, dtype=LINK_TYPE), np.zeros(0, dtype=np.int64)
-    for batch in batches:
+    for batch in _in_parts(batches):
         new, times = np.unique(_links_of(batch)[0], return_counts=True)
         links, place = np.unique(np.concatenate([links, new]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([counts, times]), len(links)).astype(np.int64)
     yield pa.record_batch([pa.array(links.astype(np.int64)), pa.array(counts)], ["link", "n"])
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``COUNTED_TOGETHER``."""
+    for batch in batches:
+        for start in range(0, len(batch), COUNTED_TOGETHER):
+            yield batch.slice(start, COUNTED_TOGETHER)
+
+
 def _links_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The links of all texts one after another, and the number before each text and after the last."""
     stops = np.cumsum([0, *(len(x) for x in batch["links"].to_pylist())]) // LINK_TYPE.itemsize
@@ -195,7 +204,7 @@ def link_statistics(aligned: DataFrame, b_vocabulary: int) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = shared.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             own, stops = _links_of(batch)
             place = np.searchsorted(links, own)
             sums = [np.r_[0, np.cumsum(values[place])][stops] for values in (counts, best)]

@@ -26,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from readership.llm.fragments import ID_TYPE, FragmentMemory, certain_cuts, grouped, split_ids
+from readership.llm.fragments import GROUP_BYTES, ID_TYPE, FragmentMemory, certain_cuts, grouped, split_ids
 
 # Fragments remembered per task; beyond it the table starts anew. It bounds memory, not results.
 REMEMBERED_FRAGMENTS = 600_000
@@ -94,9 +94,9 @@ class ForcedBoundaryCodec:
         """The ids of some texts one after another, and the number of ids before each text and after the last."""
         return self._memory.encode(texts, self.cuts)
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None], group_bytes: int = GROUP_BYTES) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        groups = grouped([(text or "").encode() for text in texts])
+        groups = grouped(((text or "").encode() for text in texts), group_bytes)
         return [ids for group in groups for ids in split_ids(*self.encode_group(group))]
 
     def decode(self, ids: bytes) -> str:
@@ -117,15 +117,16 @@ def codec(tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS) -> Forced
     return ForcedBoundaryCodec(tokenizer_file, remembered)
 
 
-def encoder(tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS) -> Callable[[Column], Column]:
+def encoder(tokenizer_file: str, remembered: int = REMEMBERED_FRAGMENTS, group_bytes: int = GROUP_BYTES) -> Callable[[Column], Column]:
     """A column function from text to its token ids, as binary little-endian unsigned 32-bit integers.
 
-    ``remembered`` bounds the fragments each task keeps: fewer take less memory and more time.
+    ``remembered`` bounds the fragments each task keeps, and ``group_bytes`` the texts it
+    encodes together: less of either takes less memory and more time.
     """
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(tokenizer_file, remembered).encode(texts), dtype=object)
+        return pd.Series(codec(tokenizer_file, remembered).encode(texts, group_bytes), dtype=object)
 
     return encode
 

@@ -178,3 +178,17 @@ def test_distances_beyond_64_bits_are_refused():
 def test_groups_close_at_their_size():
     batch = pa.array(["ab", "c", "def"]).to_pylist()
     assert list(alignment.grouped([t.encode() for t in batch], 3)) == [[b"ab", b"c"], [b"def"]]
+
+
+def test_long_batches_are_worked_on_in_parts():
+    batch = pa.record_batch({"links": [np.array([i % 7, 3], dtype="<u4").tobytes() for i in range(2_500)]})
+    assert [len(b) for b in alignment._in_parts(iter([batch]))] == [1_000, 1_000, 500]
+    (counted,) = alignment._count_links(iter([batch]))
+    expected = Counter([i % 7 for i in range(2_500)] + [3] * 2_500)
+    assert dict(zip(*(c.to_pylist() for c in counted.columns))) == expected
+
+
+def test_texts_encoded_in_small_groups_have_the_same_ids():
+    texts = ["some words, and more words", None, "", "words again", "Ünïcode  text's end"] * 3
+    codec = bpe.codec(BPE_FILE)
+    assert codec.encode(texts, group_bytes=10) == codec.encode(texts)
