@@ -105,24 +105,26 @@ class RunLengthIndex:
         seven = _ranks(sum(self.codes[:, i : i + width].astype(np.int64) << 9 * (6 - i) for i in range(7)))
         part = _ranks(_joined(seven, shifted(seven, 7), shifted(seven, 14)))  # of 21 bytes
         middle = shifted(part, 21)
-        context = _joined(part, middle, shifted(part, LENGTH - 21))
-        order = np.argsort(context, axis=None)
+        context = _joined(part, middle, shifted(part, LENGTH - 21)).reshape(-1)
+        places = np.flatnonzero(np.arange(width) <= self.lengths[:, None])  # the bytes of each text, and its end
+        order = places[np.argsort(context[places])]
         self.size = len(order)
-        context = context.reshape(-1)[order]
+        context = context[order]
         but_last = _joined(part, middle, shifted(part, LENGTH - 22)).reshape(-1)[order]
 
         # Contexts, and where those that agree in all bytes but the last begin and end.
-        self.contexts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
+        contexts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
         shorter = np.flatnonzero(np.r_[True, but_last[1:] != but_last[:-1]])
         sizes = np.diff(np.r_[shorter, self.size])
         self.begins, self.ends = np.repeat(shorter, sizes), np.repeat(shorter + sizes, sizes)
-        self.first_docs = np.minimum.reduceat(np.repeat(docs, width)[order], self.contexts)
+        first_docs = np.minimum.reduceat(np.repeat(docs, width)[order], contexts)
+        self.first_docs = np.repeat(first_docs, np.diff(np.r_[contexts, self.size]))
 
         # The transform: the byte before each context, as runs ordered by byte, with the number of equal bytes before.
         before = np.pad(self.codes[:, : width - 1], ((0, 0), (1, 0))).reshape(-1)[order]
         heads = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
         sizes, byte = np.diff(np.r_[heads, self.size]), before[heads].astype(np.int64)
-        by_byte = np.argsort(byte, kind="stable")
+        by_byte = np.argsort(before[heads], kind="stable")
         self.runs, self.run_sizes = (byte << 40 | heads)[by_byte], sizes[by_byte]
         counts = np.bincount(byte, sizes, 258).astype(np.int64)
         counts[0] = self.size - counts[1:].sum()
@@ -137,6 +139,18 @@ class RunLengthIndex:
         inside = np.minimum(place - (head & (1 << 40) - 1), self.run_sizes[run]) + self.run_ranks[run]
         return self.starts[byte] + np.where((run >= 0) & (head >> 40 == byte), inside, 0)
 
+    def extend(self, byte: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ranges of contexts end up when preceded by ``byte``; one that lies within a run keeps its length."""
+        run = np.searchsorted(self.runs, byte << 40 | low, side="right") - 1
+        head = self.runs[run]
+        after, size = (byte << 40 | low) - head, self.run_sizes[run]
+        within = (run >= 0) & (after + high - low <= size)
+        start = self.starts[byte] + self.run_ranks[run] + after
+        end = start + high - low
+        others = np.flatnonzero(~within)
+        start[others], end[others] = self.step(byte[others], low[others]), self.step(byte[others], high[others])
+        return start, end
+
     def first_occurrences(self) -> np.ndarray:
         """For each indexed text and each start of a 50-byte string in it, the first document that has the string."""
         rows = np.arange(len(self.lengths))
@@ -148,10 +162,12 @@ class RunLengthIndex:
             at = self.lengths[rows] - 1 - matched
             if matched >= LENGTH:
                 low, high = self.begins[low], self.ends[low]
-            byte = self.codes[rows, at].astype(np.int64)
-            low, high = self.step(byte, low), self.step(byte, high)
+            byte = self.codes[rows, at]
+            order = np.argsort(byte, kind="stable")  # keeps the ranges in the order of their contexts, which speeds up the search
+            rows, at, low, high, byte = rows[order], at[order], low[order], high[order], byte[order].astype(np.int64)
+            low, high = self.extend(byte, low, high)
             if matched >= LENGTH - 1:
-                found[rows, at] = self.first_docs[np.searchsorted(self.contexts, low, side="right") - 1]
+                found[rows, at] = self.first_docs[low]
         return found
 
 
