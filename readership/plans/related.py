similar_documents: look up only reference lists that several documents share

Symptom: similar_documents shuffled 885 MB for a publications table of about 10 MB (220,000 rows).
Evidence: the joins from documents to lists and back repeated every list 16 times to spread hot keys, though nearly every list belongs to one document.
Fix: a list of one document goes by that document's id; only lists of several documents are joined, and pairs are widened by a left join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1894 -> 926 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 8344 -> 3198 s, shuffle 72.13 -> 19.25 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 6.01 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1490 -> 994 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -17,16 +17,23 @@ def similar_documents(publications: DataFrame, threshold: float = 0.5) -> DataFr
     references are in no pair. Documents with the very same references are
     compared with others once, and the pairs found are then given for each of
     them, so a popular reference list costs no more than the pairs it returns.
+    Most lists belong to one document, whose ``Eid`` is then the list's id; only
+    the other lists are looked up.
     """
     references = F.array_sort(F.array_compact(F.array_distinct("citations"))).alias("elements")
     documents = publications.select("Eid", references).where(F.size("elements") > 0)
-    lists = materialize(documents.groupBy("elements").agg(F.min("Eid").alias("id")), "reference-lists")
+    lists = materialize(documents.groupBy("elements").agg(F.min("Eid").alias("id"), F.count(F.lit(1)).alias("documents")), "reference-lists")
+    several = lists.groupBy("id").agg(F.sum("documents").alias("documents")).where("documents > 1").select("id")
+    common = join_lookup(lists.select("id", "elements"), several.hint("merge"), "id")
     members = materialize(
-        join_lookup(documents, lists.hint("merge"), "elements").select("id", "Eid", F.size("elements").cast("long").alias("shared")), "list-members"
+        join_lookup(documents, common.hint("merge"), "elements").select("id", "Eid", F.size("elements").cast("long").alias("shared")), "list-members"
     )
-    alike = similar_sets(lists.select("id", "elements", F.lit(None).cast("string").alias("side")), threshold)
-    of_a, of_b = (members.select(F.col("id").alias(f"id_{s}"), F.col("Eid").alias(s)) for s in ("a", "b"))
-    across = join_lookup(join_lookup(alike, of_a.hint("merge"), "id_a"), of_b.hint("merge"), "id_b").select("a", "b", "shared", "similarity")
+    pairs = similar_sets(lists.select("id", "elements", F.lit(None).cast("string").alias("side")), threshold)
+    for side in ("a", "b"):
+        own = members.select(F.col("id").alias(f"id_{side}"), F.col("Eid").alias(side), F.col("shared").alias(f"size_{side}"))
+        pairs = join_lookup(pairs, own.hint("merge"), f"id_{side}", "left")
+    document = lambda side: F.when(F.col(f"size_{side}").isNull(), F.col(f"id_{side}")).otherwise(F.col(side)).alias(side)
+    across = pairs.select(document("a"), document("b"), "shared", "similarity")
     others = members.select("id", F.col("Eid").alias("b"))
     within = join_lookup(members.withColumnRenamed("Eid", "a"), others.hint("merge"), "id").where("a < b").select("a", "b", "shared", F.lit(1.0).alias("similarity"))
     pairs = across.union(within)

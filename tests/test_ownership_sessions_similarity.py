@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from readership import streaming
 from readership.operators.similarity import similar_sets
-from readership.plans import ownership
+from readership.plans import ownership, related
 from readership.plans.related import similar_documents
 from readership.schemas import USAGE_EVENT_TEXT
+from readership.session import materialize
 from readership.sources import scan_snapshots
 
 OWNERS = {  # snapshot: owner of each account
@@ -137,3 +138,20 @@ def test_similar_documents_broadcasts_no_side(spark):
     found = similar_documents(spark.createDataFrame(rows, "Eid long, citations array<long>"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_reference_lists_of_several_documents_are_looked_up(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(related, "materialize", lambda df, name: kept.setdefault(name, materialize(df, name)))
+    rows = [(1, [7, 8]), (2, [8, 7]), (3, [7]), (4, [5]), (5, [5, 6]), (6, [9])]
+    found = similar_documents(spark.createDataFrame(rows, "Eid long, citations array<long>"))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2, 1.0), (1, 3, 1, 0.5), (2, 3, 1, 0.5), (4, 5, 1, 0.5)}
+    assert {(r.id, r.Eid) for r in kept["list-members"].collect()} == {(1, 1), (1, 2)}
+
+
+def test_similar_documents_with_null_and_repeated_ids(spark):
+    rows = [(1, [7, 8]), (None, [7, 8]), (2, [7]), (2, [7]), (3, [5]), (3, [6]), (4, [5, 6]), (None, [6, 5, 4])]
+    found = similar_documents(spark.createDataFrame(rows, "Eid long, citations array<long>"))
+    one_with_two = [(1, 2, 1, 0.5)] * 2
+    null_with_two = [(2, 2, 1, 0.5)] * 2
+    assert sorted(tuple(r) for r in found.collect()) == sorted(one_with_two + null_with_two + [(3, 4, 2, 1.0)] * 2)
