similar_documents: repeat sets only where a join key can be hot

Symptom: most of the remaining shuffle of similar_documents came from three joins that compare reference lists.
Evidence: each of them repeated every list or list element 16 times against hot keys; one stage took in 16.1 million rows where 2.2 million were enough.
Fix: join_lookup takes an optional bound on the rows of a key and spreads only keys with 10,000 rows or more; similar_sets knows that bound from the element frequencies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1894 -> 926 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 8344 -> 3198 s, shuffle 72.13 -> 19.25 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 6.01 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1490 -> 994 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -92,8 +92,9 @@ def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
 
 # --- joins ------------------------------------------------------------------------------
 
-# Places that the rows of one key are spread over by ``join_lookup``.
+# Places that the rows of one key are spread over by ``join_lookup``, and the rows that fill one where their number is known.
 SPREAD = 16
+ROWS_PER_PLACE = 10_000
 
 
 def join_array_key(
@@ -136,7 +137,7 @@ def join_self_lookup(
     return join_lookup(links, targets, link_name)
 
 
-def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows: str | None = None) -> DataFrame:
     """Equi-join (inner or left) of a large table to a narrow lookup, safe for hot keys.
 
     One key may hold a large share of ``big`` (a much-cited document, a
@@ -144,11 +145,18 @@ def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
     of its rows to one task. So every key is spread over ``SPREAD`` places by
     a hash of the row, and each lookup row is repeated for each place. The
     plan is the same for all data, and the result that of a plain join.
+
+    A lookup about as large as ``big`` costs more to repeat than to join. For
+    it, ``rows`` names a column that both tables have, with the same value for
+    the same key: the most rows that ``big`` can have of that key. Then only
+    keys with ``ROWS_PER_PLACE`` rows or more are spread, as far as they need.
     """
-    place = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in big.columns)), F.lit(SPREAD)).cast("int")
-    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    joined = big.withColumn("_place", place).join(lookup.withColumn("_place", places), on=[key, "_place"], how=how)
-    return joined.drop("_place")
+    places = F.lit(SPREAD) if rows is None else F.least(F.lit(SPREAD), F.floor(F.col(rows) / ROWS_PER_PLACE) + 1).cast("int")
+    place = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in big.columns)), places).cast("int")
+    repeated = lookup.withColumn("_place", F.explode(F.sequence(F.lit(0), places - 1)))
+    if rows is not None:
+        repeated = repeated.drop(rows)
+    return big.withColumn("_place", place).join(repeated, on=[key, "_place"], how=how).drop("_place")
 
 
 def join_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

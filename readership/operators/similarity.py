@@ -6,7 +6,8 @@ their first few: as many as may be missing from both, plus one. Only these
 prefixes meet in a join, so a frequent element brings sets together only where
 nearly nothing else is in them. The smaller set of a pair needs a shorter prefix
 than the larger one; sets differing too much in size are left out in the join.
-Candidates are then compared whole.
+Candidates are then compared whole. The frequencies in a set's prefix add up to
+the most sets that it can meet, so the joins know which keys may be hot.
 
 Every table here grows with the sets, and most are made by taking arrays apart,
 which Spark's size estimates leave out. So all joins sort and merge: none sends
@@ -41,22 +42,27 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ordered = join_lookup(elements, frequency.hint("merge"), "element").groupBy("id", "side").agg(
         F.array_sort(F.collect_list(F.struct("frequency", "element"))).alias("ordered")
     )
-    ranked = materialize(ordered.select("id", "side", F.size("ordered").alias("size"), F.col("ordered.element").alias("elements")), "ranked-sets")
 
-    def prefixes(suffix: str, needed: Column) -> DataFrame:
+    def prefix(needed: Column) -> Column:
         """The elements to look up: all but the last ``needed - 1``, which cannot make up the overlap alone."""
-        prefix = F.slice("elements", F.lit(1), (F.col("size") - needed + 1).cast("int"))
-        return ranked.select(*(F.col(c).alias(c + suffix) for c in ("id", "side", "size")), F.explode(prefix).alias("element"))
+        return F.slice("ordered", F.lit(1), (F.col("size") - needed + 1).cast("int"))
+
+    needed_of_larger, needed_of_smaller = (_at_least(share, F.col("size")) for share in (threshold, 2 * threshold / (1 + threshold)))
+    most_met = F.aggregate(prefix(needed_of_larger)["frequency"], F.lit(0).cast("long"), lambda total, frequency: total + frequency)
+    ranked = materialize(ordered.withColumn("size", F.size("ordered")).withColumn("most_met", most_met), "ranked-sets")
+
+    def prefixes(suffix: str, needed: Column) -> DataFrame:
+        return ranked.select(*(F.col(c).alias(c + suffix) for c in ("id", "side", "size", "most_met")), F.inline(prefix(needed)))
 
-    larger = prefixes("_b", _at_least(threshold, F.col("size")))
-    smaller = prefixes("_a", _at_least(2 * threshold / (1 + threshold), F.col("size")))
+    larger, smaller = prefixes("_b", needed_of_larger), prefixes("_a", needed_of_smaller)
     in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
     other_side = F.coalesce(F.col("side_a") != F.col("side_b"), F.lit(True))
-    met = join_lookup(larger, smaller.hint("merge"), "element").where(in_order & other_side & (F.col("size_a") >= _at_least(threshold, F.col("size_b"))))
-    candidates = met.select("id_a", "id_b").distinct()
+    met = join_lookup(larger, smaller.hint("merge"), "element", rows="frequency")
+    met = met.where(in_order & other_side & (F.col("size_a") >= _at_least(threshold, F.col("size_b"))))
+    candidates = met.select("id_a", "most_met_a", "id_b", "most_met_b").distinct()
     for side in ("a", "b"):
-        whole = ranked.select(F.col("id").alias(f"id_{side}"), F.col("elements").alias(side))
-        candidates = join_lookup(candidates, whole.hint("merge"), f"id_{side}")
+        whole = ranked.select(F.col("id").alias(f"id_{side}"), F.col("most_met").alias(f"most_met_{side}"), F.col("ordered.element").alias(side))
+        candidates = join_lookup(candidates, whole.hint("merge"), f"id_{side}", rows=f"most_met_{side}")
     shared = F.size(F.array_intersect("a", "b")).cast("long")
     compared = candidates.select("id_a", "id_b", shared.alias("shared"), (F.size("a") + F.size("b") - shared).alias("either"))
     similarity = F.col("shared") / F.col("either")

@@ -25,6 +25,7 @@ from readership.operators import (
     project_cast,
     project_columns,
     project_nested,
+    relational,
 )
 
 
@@ -113,3 +114,25 @@ def test_join_lookup_equals_plain_join_and_spreads_hot_keys(spark):
         assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
     plan = join_lookup(big.hint("merge"), lookup, "k")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(k" in plan and "_place" in plan
+
+
+def test_join_lookup_repeats_lookup_rows_of_hot_keys_only(spark, monkeypatch):
+    # Made-up links, with the most rows that each key can have.
+    monkeypatch.setattr(relational, "ROWS_PER_PLACE", 100)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its counts
+    try:
+        rows = [(7, i, 500) for i in range(500)] + [(3, 1, 20), (3, 2, 20), (99, 5, 1), (None, 6, 1)]
+        big = spark.createDataFrame(rows, "k bigint, v int, most bigint")
+        lookup = spark.createDataFrame([(7, "seven", 500), (3, "three", 20), (4, "four", 0)], "k bigint, label string, most bigint")
+        for how in ("inner", "left"):
+            plain, spread = big.join(lookup.drop("most"), "k", how), join_lookup(big, lookup.hint("merge"), "k", how, rows="most")
+            assert spread.columns == plain.columns
+            assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
+            plan = [spread._jdf.queryExecution().executedPlan()]
+            for node in plan:
+                plan += [node.children().apply(i) for i in range(node.children().size())]
+            repeated = [node.metrics().apply("numOutputRows").value() for node in plan if node.nodeName() == "Generate"]
+            assert repeated == [6 + 1 + 1]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

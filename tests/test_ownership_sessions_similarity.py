@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readership import streaming
+from readership.operators import relational
 from readership.operators.similarity import similar_sets
 from readership.plans import ownership, related
 from readership.plans.related import similar_documents
@@ -113,8 +114,10 @@ def test_sessions_join_over_late_events_restarts_and_compaction(spark, tmp_path)
 # --- similarity
 
 
+@pytest.mark.parametrize("rows_per_place", [10, relational.ROWS_PER_PLACE])
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_similar_sets_match_brute_force(spark, threshold):
+def test_similar_sets_match_brute_force(spark, monkeypatch, threshold, rows_per_place):
+    monkeypatch.setattr(relational, "ROWS_PER_PLACE", rows_per_place)  # 10: many keys are hot
     rng = random.Random(6)
     sets = {i: set(rng.sample(range(12), rng.randint(1, 6))) | ({99} if i % 3 else set()) for i in range(90)}  # 99 is frequent
     table = spark.createDataFrame([(i, sorted(s), "xy"[i % 2]) for i, s in sets.items()] + [(1000, [], "x")], "id long, elements array<long>, side string")
