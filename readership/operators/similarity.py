similar_documents: drop pairs that cannot share enough before comparing them

Symptom: similar_documents fetched both whole reference lists for 1.42 million pairs to keep about 7,000.
Evidence: the stage that compares pairs read 108 MB, most of it lists attached to pairs that start to agree too late in their order.
Fix: the join now also looks at how many elements each set has left from the shared one on, and drops a pair if even all of these in common would be too few.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1894 -> 926 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 8344 -> 3198 s, shuffle 72.13 -> 19.25 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 6.01 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1490 -> 994 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -1,13 +1,15 @@
-"""Exact similarity join of sets, by prefix and length filters.
+"""Exact similarity join of sets, by prefix and position filters.
 
 The similarity of two sets is the share of their elements that both have. With
 elements in one global order, rarest first, two similar sets must share one of
 their first few: as many as may be missing from both, plus one. Only these
 prefixes meet in a join, so a frequent element brings sets together only where
 nearly nothing else is in them. The smaller set of a pair needs a shorter prefix
-than the larger one; sets differing too much in size are left out in the join.
-Candidates are then compared whole. The frequencies in a set's prefix add up to
-the most sets that it can meet, so the joins know which keys may be hot.
+than the larger one. From the first element that two sets share, they can have
+in common only what is left of both; where that is too little, as in sets of
+very different sizes, the join leaves the pair out. Candidates are then compared
+whole. The frequencies in a set's prefix add up to the most sets that it can
+meet, so the joins know which keys may be hot.
 
 Every table here grows with the sets, and most are made by taking arrays apart,
 which Spark's size estimates leave out. So all joins sort and merge: none sends
@@ -52,13 +54,17 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = materialize(ordered.withColumn("size", F.size("ordered")).withColumn("most_met", most_met), "ranked-sets")
 
     def prefixes(suffix: str, needed: Column) -> DataFrame:
-        return ranked.select(*(F.col(c).alias(c + suffix) for c in ("id", "side", "size", "most_met")), F.inline(prefix(needed)))
+        """One row per element to look up; ``left`` counts the set's elements from that one on."""
+        exploded = ranked.select("id", "side", "size", "most_met", F.posexplode(prefix(needed)).alias("position", "entry"))
+        exploded = exploded.withColumn("left", F.col("size") - F.col("position"))
+        return exploded.select(*(F.col(c).alias(c + suffix) for c in ("id", "side", "size", "most_met", "left")), "entry.frequency", "entry.element")
 
     larger, smaller = prefixes("_b", needed_of_larger), prefixes("_a", needed_of_smaller)
     in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
     other_side = F.coalesce(F.col("side_a") != F.col("side_b"), F.lit(True))
     met = join_lookup(larger, smaller.hint("merge"), "element", rows="frequency")
-    met = met.where(in_order & other_side & (F.col("size_a") >= _at_least(threshold, F.col("size_b"))))
+    most_shared = F.least("left_a", "left_b")
+    met = met.where(in_order & other_side & (most_shared / (F.col("size_a") + F.col("size_b") - most_shared) >= threshold - 1e-9))
     candidates = met.select("id_a", "most_met_a", "id_b", "most_met_b").distinct()
     for side in ("a", "b"):
         whole = ranked.select(F.col("id").alias(f"id_{side}"), F.col("most_met").alias(f"most_met_{side}"), F.col("ordered.element").alias(side))

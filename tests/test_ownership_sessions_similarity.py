@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readership import streaming
-from readership.operators import relational
+from readership.operators import join_lookup, relational, similarity
 from readership.operators.similarity import similar_sets
 from readership.plans import ownership, related
 from readership.plans.related import similar_documents
@@ -158,3 +158,19 @@ def test_similar_documents_with_null_and_repeated_ids(spark):
     one_with_two = [(1, 2, 1, 0.5)] * 2
     null_with_two = [(2, 2, 1, 0.5)] * 2
     assert sorted(tuple(r) for r in found.collect()) == sorted(one_with_two + null_with_two + [(3, 4, 2, 1.0)] * 2)
+
+
+def test_only_sets_with_enough_elements_left_are_compared(spark, monkeypatch):
+    compared = []
+
+    def join_and_note(big, lookup, key, how="inner", rows=None):
+        if key == "id_a":
+            compared.extend((r.id_a, r.id_b) for r in big.collect())
+        return join_lookup(big, lookup, key, how, rows)
+
+    monkeypatch.setattr(similarity, "join_lookup", join_and_note)
+    # Sets 1 and 2 meet at 5, after which set 2 has one element left; 3 and 4 are alike.
+    rows = [(1, [1, 5, 8, 9]), (2, [2, 3, 5, 7]), (3, [20, 21, 22]), (4, [20, 21, 23]), (5, [7]), (6, [8]), (7, [9])]
+    table = spark.createDataFrame([(*r, None) for r in rows], "id long, elements array<long>, side string")
+    assert [tuple(r) for r in similar_sets(table, 0.5).collect()] == [(3, 4, 2, 0.5)]
+    assert compared == [(3, 4)]
