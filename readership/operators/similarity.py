similar_documents: keep references that one list has out of the joins

Symptom: the join that tells each reference how often it occurs was the slowest stage left in similar_documents.
Evidence: it took in 7.5 million rows, 5.1 million of them counts repeated for hot keys; 140,604 of 318,405 references occur in one list only, so no lists can meet there.
Fix: only references that occur more than once are looked up, the others count as one; they are also left out where lists meet.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1894 -> 926 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 8344 -> 3198 s, shuffle 72.13 -> 19.25 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 6.01 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1490 -> 994 s, shuffle 11.74 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -41,9 +41,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """
     elements = sets.select("id", "side", F.explode("elements").alias("element"))
     frequency = elements.groupBy("element").agg(F.count(F.lit(1)).alias("frequency"))
-    ordered = join_lookup(elements, frequency.hint("merge"), "element").groupBy("id", "side").agg(
-        F.array_sort(F.collect_list(F.struct("frequency", "element"))).alias("ordered")
-    )
+    repeated = frequency.where("frequency > 1")
+    counted = join_lookup(elements.where("element is not null"), repeated.hint("merge"), "element", "left").fillna(1, "frequency")
+    ordered = counted.groupBy("id", "side").agg(F.array_sort(F.collect_list(F.struct("frequency", "element"))).alias("ordered"))
 
     def prefix(needed: Column) -> Column:
         """The elements to look up: all but the last ``needed - 1``, which cannot make up the overlap alone."""
@@ -54,9 +54,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = materialize(ordered.withColumn("size", F.size("ordered")).withColumn("most_met", most_met), "ranked-sets")
 
     def prefixes(suffix: str, needed: Column) -> DataFrame:
-        """One row per element to look up; ``left`` counts the set's elements from that one on."""
+        """One row per element to look up that other sets have; ``left`` counts the set's elements from that one on."""
         exploded = ranked.select("id", "side", "size", "most_met", F.posexplode(prefix(needed)).alias("position", "entry"))
-        exploded = exploded.withColumn("left", F.col("size") - F.col("position"))
+        exploded = exploded.where("entry.frequency > 1").withColumn("left", F.col("size") - F.col("position"))
         return exploded.select(*(F.col(c).alias(c + suffix) for c in ("id", "side", "size", "most_met", "left")), "entry.frequency", "entry.element")
 
     larger, smaller = prefixes("_b", needed_of_larger), prefixes("_a", needed_of_smaller)

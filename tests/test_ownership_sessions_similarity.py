@@ -174,3 +174,17 @@ def test_only_sets_with_enough_elements_left_are_compared(spark, monkeypatch):
     table = spark.createDataFrame([(*r, None) for r in rows], "id long, elements array<long>, side string")
     assert [tuple(r) for r in similar_sets(table, 0.5).collect()] == [(3, 4, 2, 0.5)]
     assert compared == [(3, 4)]
+
+
+def test_elements_of_one_set_are_not_looked_up(spark, monkeypatch):
+    looked_up = []
+
+    def join_and_note(big, lookup, key, how="inner", rows=None):
+        if key == "element":
+            looked_up.append({r.element for r in lookup.collect()})
+        return join_lookup(big, lookup, key, how, rows)
+
+    monkeypatch.setattr(similarity, "join_lookup", join_and_note)
+    table = spark.createDataFrame([(1, [1, 5, 6], None), (2, [2, 5, 6], None), (3, [3], None), (4, [], None)], "id long, elements array<long>, side string")
+    assert [tuple(r) for r in similar_sets(table, 0.5).collect()] == [(1, 2, 2, 0.5)]
+    assert looked_up == [{5, 6}, {5}]
